@@ -378,4 +378,18 @@ SELECT coalesce(up.user_id, acc.user_id) AS user_id, coalesce(up.item_id, acc.it
        coalesce(up.rating, acc.rating) AS rating,
        CASE WHEN up.user_id IS NOT NULL THEN 'event' ELSE 'file' END AS source, up.updated_at
 FROM acc FULL OUTER JOIN up ON acc.user_id = up.user_id AND acc.item_id = up.item_id""",
+    "stream_ratings_ingest": f"WITH {R} SELECT * FROM r",
+    "stream_item_rating_stats": """
+SELECT item_id, count(*) AS n_events, count(DISTINCT user_id) AS n_users, avg(rating) AS mean_rating,
+       max(rated_at) AS last_rated_at
+FROM (SELECT DISTINCT ON (event_id) * FROM rating_events)
+WHERE item_id IS NOT NULL AND user_id IS NOT NULL AND isfinite(rating) AND rating BETWEEN 1 AND 5
+GROUP BY item_id""",
+    "stream_daily_rating_counts": """
+SELECT CAST(timezone('UTC', rated_at) AS DATE) AS day, count(*) AS n_events,
+       count(DISTINCT user_id) AS n_users,
+       avg(CASE WHEN isfinite(rating) AND rating BETWEEN 1 AND 5 THEN rating END) AS mean_rating
+FROM (SELECT DISTINCT ON (event_id) * FROM rating_events)
+WHERE rated_at IS NOT NULL
+GROUP BY 1""",
 }
