@@ -12,10 +12,12 @@ from reccraft.operators import als as als_ops
 from reccraft.operators import baseline as bops
 from reccraft.operators import metrics as mops
 from reccraft.operators import ratings as rops
+from reccraft.operators.export import export_key_value
 from reccraft.operators.popular import popular_unseen
 from reccraft.operators.recommend import recommend_for_users
 from reccraft.operators.scoring import predict
-from reccraft.plans.common import chosen_model, job_dir, ratings_r, split_r
+from reccraft.plans.common import chosen_model, job_dir, publish, ratings_r, split_r
+from reccraft.plans.log_jobs import ingest_rating_events
 from reccraft.sources import model_store
 from reccraft.sources.model_store import FactorModel
 from reccraft.sources.tables import read_table
@@ -199,3 +201,22 @@ def als_sweeps_from_saved_model(spark: SparkSession, data_dir: str, sweeps: int
     x, y = als_ops.als_sweeps(ratings_r(spark, data_dir), m.items, m.rank, m.reg_param, sweeps)
     return (x.select(F.lit("user").alias("side"), "id", "features")
             .unionByName(y.select(F.lit("item").alias("side"), "id", "features")))
+
+
+def nightly_user_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                 k: int = 10) -> DataFrame:
+    """End to end: rating log -> R -> ALS -> ten unseen titles per user ->
+    key-value table for the serving store.
+
+    R and the quarantine are written first (validated, de-duplicated), the
+    model is trained on the written R and saved under a new run id, and the
+    key-value table is written as a new version that replaces the previous
+    one whole. Every user of R gets up to ``k`` items of R it has not rated.
+    """
+    root = job_dir(spark, "nightly", out_dir)
+    r = ingest_rating_events(spark, data_dir, f"{root}/ratings_log")
+    model = als_ops.fit_als(r)
+    model_store.save_model(model, f"{root}/models")
+    saved = model_store.load_saved_model(spark, f"{root}/models", model.model_id)
+    lists = recommend_for_users(saved, k, seen=r)
+    return publish(export_key_value(lists, "user_id", "item_id", "user"), f"{root}/key_value")

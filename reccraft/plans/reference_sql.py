@@ -57,6 +57,17 @@ eu AS (SELECT id, v FROM e WHERE id % 5 = 0),
 ei AS (SELECT id, v, label FROM e WHERE id % 5 <> 0)"""
 
 
+def _model(suffix: str, model_id: str) -> str:
+    """Usable vectors of one named run, as ``uf<suffix>`` and ``itf<suffix>``."""
+    out = []
+    for side, table in (("uf", "user_factors"), ("itf", "item_factors")):
+        out.append(f"""{side}{suffix} AS (
+  SELECT DISTINCT f.id, CAST(f.features AS DOUBLE[]) AS v FROM {table} f JOIN model_runs mr USING (model_id)
+  WHERE mr.model_id = '{model_id}' AND f.features IS NOT NULL AND len(f.features) = mr.rank
+    AND list_bool_and(list_transform(f.features, lambda x: isfinite(x))))""")
+    return ",\n".join(out)
+
+
 def _round(x: str) -> str:
     return f"floor(({x}) * 1e6 + 0.5) / 1e6"
 
@@ -71,16 +82,16 @@ SELECT {key}count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
 FROM {source} {group}"""
 
 
-def _top_users(seen: str | None, subset: str = "") -> str:
+def _top_users(seen: str | None, subset: str = "", name: str = "top", suffix: str = "") -> str:
     """Top 10 items per user of M; ``seen`` is a relation of excluded pairs."""
     anti = f"WHERE NOT EXISTS (SELECT 1 FROM {seen} x WHERE x.user_id = u.id AND x.item_id = i.id)" \
         if seen else ""
-    return f"""top AS (
+    return f"""{name} AS (
   SELECT user_id, item_id, score, rank FROM (
     SELECT u.id AS user_id, i.id AS item_id, {_round('list_dot_product(u.v, i.v)')} AS score,
            CAST(row_number() OVER (PARTITION BY u.id ORDER BY {_round('list_dot_product(u.v, i.v)')} DESC,
                                    i.id) AS INTEGER) AS rank
-    FROM uf u {subset} CROSS JOIN itf i {anti})
+    FROM uf{suffix} u {subset} CROSS JOIN itf{suffix} i {anti})
   WHERE rank <= 10)"""
 
 
@@ -186,6 +197,23 @@ acc AS (
   GROUP BY 1, 2)"""
 
 
+# List quality of ``lists`` (user_id, item_id, rank) against the test split.
+RANKING = """rel AS (SELECT user_id, item_id FROM test WHERE rating >= 4),
+nrel AS (SELECT user_id, count(*) AS n FROM rel GROUP BY 1),
+hits AS (
+  SELECT l.user_id, l.rank, row_number() OVER (PARTITION BY l.user_id ORDER BY l.rank) AS nth
+  FROM lists l JOIN rel USING (user_id, item_id)),
+pu AS (SELECT user_id, count(*) AS h, sum(nth / rank) AS ap, sum(1 / log2(rank + 1)) AS dcg
+       FROM hits GROUP BY 1),
+per AS (
+  SELECT coalesce(h, 0) / 10 AS p, coalesce(h, 0) / n AS rc, coalesce(ap, 0) / least(n, 10) AS ap,
+         coalesce(dcg, 0) / list_sum(list_transform(range(1, least(n, 10) + 1), lambda i: 1 / log2(i + 1)))
+           AS ndcg
+  FROM nrel LEFT JOIN pu USING (user_id))
+SELECT count(*) AS n_users, avg(p) AS precision_at_k, avg(rc) AS recall_at_k, avg(ap) AS map_at_k,
+       avg(ndcg) AS ndcg_at_k FROM per"""
+
+
 QUERIES: dict[str, str] = {
     "split_ratings": f"WITH {R}, {SPLIT} SELECT user_id, item_id, rating, is_train FROM s",
     "ingest_rating_events": f"WITH {R} SELECT * FROM r",
@@ -392,4 +420,54 @@ SELECT CAST(timezone('UTC', rated_at) AS DATE) AS day, count(*) AS n_events,
 FROM (SELECT DISTINCT ON (event_id) * FROM rating_events)
 WHERE rated_at IS NOT NULL
 GROUP BY 1""",
+    "save_and_reload_model": f"""WITH {MODEL}
+SELECT 'user' AS side, id, CAST(generate_subscripts(v, 1) - 1 AS INTEGER) AS dim, unnest(v) AS value FROM uf
+UNION ALL
+SELECT 'item' AS side, id, CAST(generate_subscripts(v, 1) - 1 AS INTEGER) AS dim, unnest(v) AS value FROM itf""",
+    "catalog_coverage": f"""WITH {R}, {MODEL}, {_top_users('r')},
+pi AS (SELECT item_id, count(DISTINCT user_id) AS n FROM top GROUP BY 1),
+cat AS (SELECT count(DISTINCT item_id) AS n FROM movies)
+SELECT (SELECT n FROM cat) AS n_catalog, count(DISTINCT item_id) AS n_recommended,
+       count(DISTINCT item_id) / (SELECT n FROM cat) AS coverage, count(DISTINCT user_id) AS n_lists,
+       (SELECT item_id FROM pi ORDER BY n DESC, item_id LIMIT 1) AS top_item,
+       (SELECT n FROM pi ORDER BY n DESC, item_id LIMIT 1) AS top_item_lists
+FROM top""",
+    "model_list_overlap": f"""WITH {R}, {MODEL}, {_model('_old', 'als-20261201')},
+{_top_users('r')}, {_top_users('r', name='top_old', suffix='_old')},
+lo AS (SELECT user_id, list(item_id ORDER BY rank) AS l FROM top_old GROUP BY 1),
+ln AS (SELECT user_id, list(item_id ORDER BY rank) AS l FROM top GROUP BY 1)
+SELECT coalesce(lo.user_id, ln.user_id) AS user_id,
+       CAST(coalesce(len(lo.l), 0) AS INTEGER) AS n_old, CAST(coalesce(len(ln.l), 0) AS INTEGER) AS n_new,
+       CAST(len(list_intersect(coalesce(lo.l, []), coalesce(ln.l, []))) AS INTEGER) AS n_common,
+       coalesce(lo.l, []) = coalesce(ln.l, []) AS same_order
+FROM lo FULL OUTER JOIN ln ON lo.user_id = ln.user_id""",
+    "serving_store_delta": f"""WITH {R}, {MODEL}, {_model('_old', 'als-20261201')},
+{_top_users('r')}, {_top_users('r', name='top_old', suffix='_old')},
+kn AS ({_kv('user', 'top', 'user_id', 'item_id')}),
+ko AS ({_kv('user', 'top_old', 'user_id', 'item_id')})
+SELECT coalesce(kn.key, ko.key) AS key, CASE WHEN kn.key IS NULL THEN 'delete' ELSE 'set' END AS action,
+       kn.value AS value
+FROM ko FULL OUTER JOIN kn ON ko.key = kn.key
+WHERE kn.key IS NULL OR ko.key IS NULL OR kn.value <> ko.value""",
+    "ranking_metrics_model": f"""WITH {R}, {SPLIT}, {MODEL}, {_top_users('train', name='lists')},
+{RANKING}""",
+    "ranking_metrics_popular": f"""WITH {R}, {SPLIT},
+pos AS (SELECT item_id, count(*) AS n FROM train GROUP BY 1),
+lists AS (
+  SELECT user_id, item_id, rank FROM (
+    SELECT u.user_id, p.item_id,
+           row_number() OVER (PARTITION BY u.user_id ORDER BY p.n DESC, p.item_id) AS rank
+    FROM (SELECT DISTINCT user_id FROM r) u CROSS JOIN pos p
+    WHERE NOT EXISTS (SELECT 1 FROM train t WHERE t.user_id = u.user_id AND t.item_id = p.item_id))
+  WHERE rank <= 10),
+{RANKING}""",
+    "item_audience_export": f"""WITH {R}, {MODEL},
+aud AS (
+  SELECT item_id, user_id, rank FROM (
+    SELECT i.id AS item_id, u.id AS user_id,
+           row_number() OVER (PARTITION BY i.id ORDER BY {_round('list_dot_product(u.v, i.v)')} DESC, u.id) AS rank
+    FROM itf i CROSS JOIN uf u
+    WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.user_id = u.id AND r.item_id = i.id))
+  WHERE rank <= 10)
+{_kv('audience', 'aud', 'item_id', 'user_id')}""",
 }
