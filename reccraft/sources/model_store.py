@@ -138,5 +138,6 @@ def load_saved_model(spark: SparkSession, store: str, model_id: str | None = Non
     if not storage.exists(spark, f"{store}/model_runs"):
         raise ValueError(f"no model store at {store}")
     runs = spark.read.schema(schemas.MODEL_RUNS).parquet(f"{store}/model_runs")
+    run = choose_run(runs, model_id)
     return model_from_tables(runs, _store_factors(spark, store, "user_factors"),
-                             _store_factors(spark, store, "item_factors"), model_id)
+                             _store_factors(spark, store, "item_factors"), run["model_id"])
