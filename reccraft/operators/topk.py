@@ -33,20 +33,19 @@ OUTPUT_SCHEMA = "query_id bigint, candidate_id bigint, score double, rank int"
 CHUNK = 256
 
 
-def _blocks(vectors: DataFrame, n_blocks: int, prefix: str, with_norm: bool) -> DataFrame:
-    """Group ``id, features`` into ``n_blocks`` hash blocks.
+def _blocks(vectors: DataFrame, prefix: str, with_norm: bool) -> DataFrame:
+    """Group ``g, <prefix>b, id, features`` rows into one row per block.
 
     Each block row carries the ids, the row-major flattened vectors and, for
-    cosine scoring, the norms. Candidate blocks are sorted by id so the
-    kernel's tie-break on position equals a tie-break on id.
+    cosine scoring, the norms. Blocks are sorted by id so the kernel's
+    tie-break on position equals a tie-break on id.
     """
     cols = [F.col("id"), F.col("features")]
     if with_norm:
         cols.append(norm(F.col("features")).alias("nrm"))
-    b = (vectors.select(F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int").alias(f"{prefix}b"),
-                        F.struct(*cols).alias("v"))
-         .groupBy(f"{prefix}b").agg(F.array_sort(F.collect_list("v")).alias("rows")))
-    out = [F.col(f"{prefix}b"),
+    b = (vectors.select("g", f"{prefix}b", F.struct(*cols).alias("v"))
+         .groupBy("g", f"{prefix}b").agg(F.array_sort(F.collect_list("v")).alias("rows")))
+    out = [F.col("g"), F.col(f"{prefix}b"),
            F.transform("rows", lambda r: r["id"]).alias(f"{prefix}_ids"),
            F.flatten(F.transform("rows", lambda r: r["features"])).alias(f"{prefix}_vecs")]
     if with_norm:
@@ -123,10 +122,14 @@ def _kernel(k: int, cosine: bool, exclude_same_id: bool, has_exclusions: bool):
     return score_blocks
 
 
+def _hash_block(col: str, n) -> F.Column:
+    return F.pmod(F.xxhash64(col), n if isinstance(n, F.Column) else F.lit(n)).cast("int")
+
+
 def block_top_k(queries: DataFrame, candidates: DataFrame, k: int, *,
                 exclude: DataFrame | None = None, exclude_same_id: bool = False,
-                cosine: bool = False, query_block: int = 4096,
-                candidate_block: int = 8192) -> DataFrame:
+                cosine: bool = False, group_col: str | None = None,
+                query_block: int = 4096, candidate_block: int = 8192) -> DataFrame:
     """Top ``k`` candidates per query by rounded dot product (or cosine).
 
     ``queries`` and ``candidates``: ``id bigint, features array<double>`` with
@@ -134,33 +137,57 @@ def block_top_k(queries: DataFrame, candidates: DataFrame, k: int, *,
     the caller). ``exclude``: ``query_id, candidate_id`` pairs never returned.
     ``exclude_same_id`` drops a candidate with the query's own id.
 
+    ``group_col`` (an integer column on both sides) restricts scoring to
+    query and candidate rows of the same group, as in an inverted-file index
+    whose groups are clusters; a query may sit in several groups. Each group
+    is cut into its own blocks, so a large group is spread over many tasks.
+    Only the per-group row counts (one row per group) reach the driver, to
+    size the blocks.
+
     Returns ``query_id, candidate_id, score, rank`` with ranks 1.. without
     gaps; lists are shorter when candidates run out.
     """
     spark = queries.sparkSession
-    n_q = queries.count()
-    n_c = candidates.count()
-    if n_q == 0 or n_c == 0:
+    q = queries.withColumn("g", F.col(group_col).cast("bigint") if group_col else F.lit(0).cast("bigint"))
+    c = candidates.withColumn("g", F.col(group_col).cast("bigint") if group_col else F.lit(0).cast("bigint"))
+    q_counts = dict(q.groupBy("g").count().collect())
+    c_counts = dict(c.groupBy("g").count().collect())
+    plan = [(g, max(1, math.ceil(q_counts[g] / query_block)), max(1, math.ceil(c_counts[g] / candidate_block)))
+            for g in sorted(q_counts) if g in c_counts]
+    if not plan:
         return spark.createDataFrame([], OUTPUT_SCHEMA)
-    n_qb = max(1, math.ceil(n_q / query_block))
-    n_cb = max(1, math.ceil(n_c / candidate_block))
-
-    qb = _blocks(queries, n_qb, "q", cosine)
-    cb = _blocks(candidates, n_cb, "c", cosine)
-    pairs = qb.withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1)))).join(cb, "cb")
     has_ex = exclude is not None
+    if group_col is None:
+        _, n_qb, n_cb = plan[0]
+        q = q.withColumn("qb", _hash_block("id", n_qb))
+        c = c.withColumn("cb", _hash_block("id", n_cb))
+        qb = _blocks(q, "q", cosine).withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1))))
+        if has_ex:
+            ex = exclude.select(F.lit(0).cast("bigint").alias("g"),
+                                _hash_block("query_id", n_qb).alias("qb"),
+                                _hash_block("candidate_id", n_cb).alias("cb"), "query_id", "candidate_id")
+    else:
+        # Per-group block counts: one small row per group, built from the
+        # collected counts, so broadcasting it is bounded by the group count.
+        sizes = F.broadcast(spark.createDataFrame(plan, "g bigint, n_qb int, n_cb int"))
+        q = q.join(sizes, "g").withColumn("qb", _hash_block("id", F.col("n_qb")))
+        c = c.join(sizes, "g").withColumn("cb", _hash_block("id", F.col("n_cb")))
+        qb = (_blocks(q, "q", cosine).join(sizes, "g")
+              .withColumn("cb", F.explode(F.sequence(F.lit(0), F.col("n_cb") - 1))).drop("n_qb", "n_cb"))
+        if has_ex:
+            qa = q.select(F.col("id").alias("query_id"), "g", "qb")
+            ca = c.select(F.col("id").alias("candidate_id"), "g", "cb")
+            ex = exclude.select("query_id", "candidate_id").join(ca, "candidate_id").join(qa, ["query_id", "g"])
+    pairs = qb.join(_blocks(c, "c", cosine), ["g", "cb"])
     if has_ex:
-        ex = (exclude.select(
-                F.pmod(F.xxhash64("query_id"), F.lit(n_qb)).cast("int").alias("qb"),
-                F.pmod(F.xxhash64("candidate_id"), F.lit(n_cb)).cast("int").alias("cb"),
-                F.struct("query_id", "candidate_id").alias("p"))
-              .groupBy("qb", "cb").agg(F.collect_list("p").alias("ex"))
-              .select("qb", "cb", F.transform("ex", lambda p: p["query_id"]).alias("ex_q"),
+        ex = (ex.groupBy("g", "qb", "cb")
+              .agg(F.collect_list(F.struct("query_id", "candidate_id")).alias("ex"))
+              .select("g", "qb", "cb", F.transform("ex", lambda p: p["query_id"]).alias("ex_q"),
                       F.transform("ex", lambda p: p["candidate_id"]).alias("ex_c")))
-        pairs = pairs.join(ex, ["qb", "cb"], "left")
-    n_pairs = n_qb * n_cb
+        pairs = pairs.join(ex, ["g", "qb", "cb"], "left")
+    n_pairs = sum(nq * nc for _, nq, nc in plan)
     parallelism = spark.sparkContext.defaultParallelism
-    pairs = pairs.repartition(min(n_pairs, max(parallelism * 4, 1)), "qb", "cb")
+    pairs = pairs.repartition(min(n_pairs, max(parallelism * 4, 1)), "g", "qb", "cb")
 
     cols = ["q_ids", "q_vecs", "c_ids", "c_vecs"]
     if cosine:
@@ -168,8 +195,9 @@ def block_top_k(queries: DataFrame, candidates: DataFrame, k: int, *,
     if has_ex:
         cols += ["ex_q", "ex_c"]
     local = pairs.select(*cols).mapInPandas(_kernel(k, cosine, exclude_same_id, has_ex), OUTPUT_SCHEMA)
-    if n_cb == 1:
+    if group_col is None and plan[0][2] == 1:
         return local
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("candidate_id").asc())
-    return (local.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    deduped = local.dropDuplicates(["query_id", "candidate_id"]) if group_col else local
+    return (deduped.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("query_id", "candidate_id", "score", "rank"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,8 +54,16 @@ def embedding_model(spark: SparkSession, data_dir: str, dim: int = 64) -> Factor
                        items=e.filter(~is_user).select("id", "features", "label"))
 
 
-def job_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
-    return out_dir or output_dir(spark, job)
+def job_dir(spark: SparkSession, job: str, out_dir: str | None, data_dir: str | None = None) -> str:
+    """``out_dir`` if given, else the job's folder below the shared folder,
+    keyed by the input folder so jobs over different inputs never share
+    stored tables, while reruns over the same input find their own."""
+    if out_dir:
+        return out_dir
+    root = output_dir(spark, job)
+    if data_dir:
+        root = f"{root}/{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+    return root
 
 
 def publish(df: DataFrame, root: str) -> DataFrame:

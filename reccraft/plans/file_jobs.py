@@ -14,19 +14,19 @@ from reccraft.sources import storage, tables
 
 def parse_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed values of every non-blank line that parses, as written."""
-    return lines_src.parsed_ratings(tables.rating_lines(spark, data_dir))
+    return lines_src.parsed_ratings(tables.spread(tables.rating_lines(spark, data_dir)))
 
 
 def rating_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-blank lines that do not parse, with ``field_count`` or ``bad_number``."""
-    return lines_src.rejected_lines(tables.rating_lines(spark, data_dir))
+    return lines_src.rejected_lines(tables.spread(tables.rating_lines(spark, data_dir)))
 
 
 def ingest_rating_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Dump lines -> ratings table plus quarantine, both written as new
     versions (a rerun replaces both whole). Returns the ratings."""
-    ratings, quarantine = lines_src.ratings_from_lines(tables.rating_lines(spark, data_dir))
-    root = job_dir(spark, "ingest_rating_files", out_dir)
+    ratings, quarantine = lines_src.ratings_from_lines(tables.spread(tables.rating_lines(spark, data_dir)))
+    root = job_dir(spark, "ingest_rating_files", out_dir, data_dir)
     publish(quarantine, f"{root}/quarantine")
     return publish(ratings, f"{root}/ratings")
 
@@ -38,10 +38,10 @@ def upsert_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     the first run) is merged by (user_id, item_id) and written as a new
     version; rerunning with the same events gives the same table.
     """
-    root = job_dir(spark, "upsert_ratings", out_dir)
+    root = job_dir(spark, "upsert_ratings", out_dir, data_dir)
     stored = storage.read_latest(spark, f"{root}/ratings")
     if stored is None:
-        file_ratings, _ = lines_src.ratings_from_lines(tables.rating_lines(spark, data_dir))
+        file_ratings, _ = lines_src.ratings_from_lines(tables.spread(tables.rating_lines(spark, data_dir)))
         stored = file_ratings.select("user_id", "item_id", "rating", F.lit("file").alias("source"),
                                      F.lit(None).cast("timestamp").alias("updated_at"))
     updates = rops.latest_per_pair(tables.rating_events(spark, data_dir), check_ids=True)
@@ -51,7 +51,7 @@ def upsert_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def rating_text_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write stand-in ratings as ``::`` text into a fresh folder and load them
     back through the dump-line loader; the result equals the input."""
-    folder = f"{job_dir(spark, 'rating_text_roundtrip', out_dir)}/run-{new_run_id()}"
+    folder = f"{job_dir(spark, 'rating_text_roundtrip', out_dir, data_dir)}/run-{new_run_id()}"
     lines_src.write_ratings_text(standin_ratings(spark, data_dir), folder)
     ratings, _ = lines_src.ratings_from_lines(lines_src.read_text_lines(spark, folder))
     return ratings

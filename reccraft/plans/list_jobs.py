@@ -7,7 +7,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reccraft.functions import norm
 from reccraft.operators import export as xops
+from reccraft.operators.approx import ivf_top_k
 from reccraft.operators import popular as pops
 from reccraft.operators import recommend as recs
 from reccraft.operators import similarity as sims
@@ -95,10 +97,27 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_lists", (-top.getField("neg")).alias("top_item"), top.getField("n").alias("top_item_lists"))
 
 
+def approx_similar_items(spark: SparkSession, data_dir: str, probe_fraction: float = 0.1) -> DataFrame:
+    """Each title's ten nearest titles by factor cosine from an IVF index."""
+    items = chosen_model(spark, data_dir).items.filter(norm(F.col("features")) > 0)
+    top = ivf_top_k(items, items, K, exclude_same_id=True, cosine=True, probe_fraction=probe_fraction)
+    return top.select(F.col("query_id").alias("id"), F.col("candidate_id").alias("neighbor_id"),
+                      F.col("score").alias("similarity"), "rank")
+
+
+def approx_user_recommendations(spark: SparkSession, data_dir: str, probe_fraction: float = 0.1) -> DataFrame:
+    """Ten unseen titles per user from an IVF index over the item vectors."""
+    model = chosen_model(spark, data_dir)
+    seen = ratings_r(spark, data_dir).select(F.col("user_id").alias("query_id"),
+                                             F.col("item_id").alias("candidate_id"))
+    top = ivf_top_k(model.users, model.items, K, exclude=seen, probe_fraction=probe_fraction)
+    return top.select(F.col("query_id").alias("user_id"), F.col("candidate_id").alias("item_id"), "score", "rank")
+
+
 # --- key-value exports ------------------------------------------------------
 
-def _export(spark: SparkSession, kv: DataFrame, job: str, out_dir: str | None) -> DataFrame:
-    return publish(kv, f"{job_dir(spark, job, out_dir)}/key_value")
+def _export(spark: SparkSession, kv: DataFrame, job: str, out_dir: str | None, data_dir: str) -> DataFrame:
+    return publish(kv, f"{job_dir(spark, job, out_dir, data_dir)}/key_value")
 
 
 def user_lists(spark: SparkSession, data_dir: str, model_id: str | None = None) -> DataFrame:
@@ -109,34 +128,34 @@ def user_lists(spark: SparkSession, data_dir: str, model_id: str | None = None)
 
 
 def user_lists_from_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _export(spark, user_lists(spark, data_dir), "user_lists", out_dir)
+    return _export(spark, user_lists(spark, data_dir), "user_lists", out_dir, data_dir)
 
 
 def similar_items_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     kv = xops.export_key_value(similar_items_by_factors(spark, data_dir), "id", "neighbor_id", "item")
-    return _export(spark, kv, "similar_items", out_dir)
+    return _export(spark, kv, "similar_items", out_dir, data_dir)
 
 
 def rating_neighbors_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     kv = xops.export_key_value(similar_items_by_ratings(spark, data_dir), "id", "neighbor_id", "item")
-    return _export(spark, kv, "rating_neighbors", out_dir)
+    return _export(spark, kv, "rating_neighbors", out_dir, data_dir)
 
 
 def item_audience_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     kv = xops.export_key_value(recommend_for_items(spark, data_dir), "item_id", "user_id", "audience")
-    return _export(spark, kv, "item_audience", out_dir)
+    return _export(spark, kv, "item_audience", out_dir, data_dir)
 
 
 def member_lists_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     kv = xops.export_key_value(fill_cold_start(spark, data_dir), "user_id", "item_id", "user")
-    return _export(spark, kv, "member_lists", out_dir)
+    return _export(spark, kv, "member_lists", out_dir, data_dir)
 
 
 def popular_list_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row, ``popular:count`` -> the global most-rated list."""
     top = pops.popular_items(ratings_r(spark, data_dir), K, by="count").withColumn("list", F.lit("count"))
     kv = xops.export_key_value(top, "list", "item_id", "popular")
-    return _export(spark, kv, "popular_list", out_dir)
+    return _export(spark, kv, "popular_list", out_dir, data_dir)
 
 
 def model_list_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +175,7 @@ def serving_store_delta(spark: SparkSession, data_dir: str, out_dir: str | None
     old = user_lists(spark, data_dir, OLD_MODEL)
     new = user_lists(spark, data_dir)
     delta = xops.key_value_delta(old, new)
-    root = job_dir(spark, "serving_store", out_dir)
+    root = job_dir(spark, "serving_store", out_dir, data_dir)
     stored = storage.read_latest(spark, f"{root}/key_value")
     if stored is None:
         stored = publish(old, f"{root}/key_value")

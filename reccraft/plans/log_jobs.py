@@ -20,7 +20,7 @@ def ingest_rating_events(spark: SparkSession, data_dir: str, out_dir: str | None
     versions, so a rerun after a stop replaces both whole. Returns R.
     """
     events = tables.rating_events(spark, data_dir)
-    root = job_dir(spark, "ingest_rating_events", out_dir)
+    root = job_dir(spark, "ingest_rating_events", out_dir, data_dir)
     publish(rops.quarantine_events(events), f"{root}/quarantine")
     return publish(rops.ratings_from_events(events), f"{root}/ratings")
 
@@ -28,7 +28,7 @@ def ingest_rating_events(spark: SparkSession, data_dir: str, out_dir: str | None
 def clean_rating_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A de-duplicated, normalised copy of the log, written as a new version."""
     cleaned = rops.clean_log(tables.rating_events(spark, data_dir))
-    return publish(cleaned, f"{job_dir(spark, 'clean_rating_log', out_dir)}/events")
+    return publish(cleaned, f"{job_dir(spark, 'clean_rating_log', out_dir, data_dir)}/events")
 
 
 def ratings_from_events_mean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def train_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     ``complete`` after both factor tables commit. Returns the saved factors
     (``side, id, features``), read back from the store.
     """
-    store = job_dir(spark, "models", out_dir)
+    store = job_dir(spark, "models", out_dir, data_dir)
     model = als_ops.fit_als(ratings_r(spark, data_dir), rank, max_iter, reg, seed)
     model_store.save_model(model, store, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
     return factor_rows(model_store.load_saved_model(spark, store, model.model_id))
@@ -55,7 +55,7 @@ def train_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 def save_and_reload_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Persist the chosen model to a store, load it back, flatten the copy."""
     model = chosen_model(spark, data_dir)
-    store = job_dir(spark, "saved_models", out_dir)
+    store = job_dir(spark, "saved_models", out_dir, data_dir)
     run = model_store.choose_run(read_table(spark, data_dir, "model_runs"), model.model_id)
     model_store.save_model(model, store, run["trained_at"])
     return flat_factor_rows(model_store.load_saved_model(spark, store, model.model_id))
@@ -213,7 +213,7 @@ def nightly_user_recommendations(spark: SparkSession, data_dir: str, out_dir: st
     key-value table is written as a new version that replaces the previous
     one whole. Every user of R gets up to ``k`` items of R it has not rated.
     """
-    root = job_dir(spark, "nightly", out_dir)
+    root = job_dir(spark, "nightly", out_dir, data_dir)
     r = ingest_rating_events(spark, data_dir, f"{root}/ratings_log")
     model = als_ops.fit_als(r)
     model_store.save_model(model, f"{root}/models")

@@ -20,6 +20,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer
+    partitions than that (one large file or row group is read by one task).
+
+    Used ahead of CPU-heavy per-row work; a table made of many files already
+    has enough partitions and passes through unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rating_events")
 
