@@ -212,3 +212,39 @@ def test_member_lists_cover_every_member(spark):
     fill = list_jobs.fill_cold_start(spark, d)
     members = spark.read.parquet(f"{d}/members.parquet").select("user_id").distinct().count()
     assert fill.select("user_id").distinct().count() == members
+
+
+def _recall(approx, exact, key, other):
+    got = set(zip(approx[key], approx[other]))
+    want = set(zip(exact[key], exact[other]))
+    return len(got & want) / len(want)
+
+
+def test_approx_user_recommendations(spark):
+    d = data_dir("sf0.01")
+    approx = list_jobs.approx_user_recommendations(spark, d).toPandas()
+    exact = duckdb_frame(d, reference_sql.QUERIES["recommend_for_users"])
+    assert _recall(approx, exact, "user_id", "item_id") >= 0.9
+    users, items = _model_frames(d)
+    for row in approx.itertuples(index=False):
+        assert row.score == np.floor(users[row.user_id] @ items[row.item_id] * 1e6 + 0.5) / 1e6 or \
+            abs(row.score - users[row.user_id] @ items[row.item_id]) <= 1e-6
+    r = duckdb_frame(d, R_SQL)
+    seen = set(zip(r.user_id, r.item_id))
+    assert not set(zip(approx.user_id, approx.item_id)) & seen
+    for _, g in approx.groupby("user_id"):
+        ordered = g.sort_values("rank")
+        assert list(ordered["rank"]) == list(range(1, len(g) + 1))
+        assert list(zip(-ordered.score, ordered.item_id)) == sorted(zip(-ordered.score, ordered.item_id))
+
+
+def test_approx_similar_items(spark):
+    d = data_dir("sf0.01")
+    approx = list_jobs.approx_similar_items(spark, d).toPandas()
+    exact = duckdb_frame(d, reference_sql.QUERIES["similar_items_by_factors"])
+    assert _recall(approx, exact, "id", "neighbor_id") >= 0.9
+    _, items = _model_frames(d)
+    for row in approx.itertuples(index=False):
+        a, b = items[row.id], items[row.neighbor_id]
+        assert row.id != row.neighbor_id
+        assert abs(row.similarity - a @ b / (np.linalg.norm(a) * np.linalg.norm(b))) <= 1e-6
