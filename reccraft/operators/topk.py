@@ -9,9 +9,13 @@ masks excluded pairs and keeps a local top k. Only k rows per query and
 candidate block leave the kernel; when there is more than one candidate block,
 a ``row_number()`` window merges them into the final top k.
 
-Scores are rounded to 6 decimals (``floor(x * 1e6 + 0.5) / 1e6``) before the
-cut, and ties are broken by candidate id ascending, so results do not depend
-on block sizes or partitioning. Dot products are summed in component order.
+Scores are double-precision dot products (one matrix product per chunk),
+rounded to 6 decimals (``floor(x * 1e6 + 0.5) / 1e6``) before the cut, and
+ties are broken by candidate id ascending, so results do not depend on block
+sizes or partitioning.
+
+With ``group_col``, blocks are formed per group (an inverted-file list): a
+query is scored only against candidates of the groups it is routed to.
 """
 
 from __future__ import annotations
@@ -30,7 +34,7 @@ OUTPUT_SCHEMA = "query_id bigint, candidate_id bigint, score double, rank int"
 
 # Rows of a query block scored against a candidate block at once: bounds the
 # kernel's working memory to CHUNK x candidate_block doubles.
-CHUNK = 256
+CHUNK = 512
 
 
 def _blocks(vectors: DataFrame, prefix: str, with_norm: bool) -> DataFrame:
@@ -101,13 +105,13 @@ def _kernel(k: int, cosine: bool, exclude_same_id: bool, has_exclusions: bool):
                 self_cols = c_index.get_indexer(q_ids) if exclude_same_id else None
                 for start in range(0, q_ids.size, CHUNK):
                     end = min(start + CHUNK, q_ids.size)
-                    qc = q[start:end]
-                    scores = np.zeros((end - start, c_ids.size))
-                    for d in range(dim):  # component order, like a left fold
-                        scores += np.multiply.outer(qc[:, d], c[:, d])
+                    scores = q[start:end] @ c.T
                     if cosine:
                         scores /= np.multiply.outer(q_norm[start:end], c_norm)
-                    scores = np.floor(scores * 1e6 + 0.5) / 1e6
+                    np.multiply(scores, 1e6, out=scores)
+                    scores += 0.5
+                    np.floor(scores, out=scores)
+                    scores /= 1e6
                     if ex_rows is not None and ex_rows.size:
                         lo, hi = np.searchsorted(ex_rows, [start, end])
                         scores[ex_rows[lo:hi] - start, ex_cols[lo:hi]] = -np.inf

@@ -68,12 +68,15 @@ def choose_run(model_runs: DataFrame, model_id: str | None = None):
 def usable_factors(factors: DataFrame, model_id: str, rank: int) -> DataFrame:
     """Usable vectors of one run: not null, length ``rank``, all finite.
 
-    Repeated rows count once. Features are widened to double exactly.
+    Repeated rows count once. Rows repeated for one (model_id, id) are
+    identical copies, so a hash ``distinct`` over the whole row removes them
+    (a de-duplication by id alone would plan a sort-based aggregate because
+    of the array column). Features are widened to double exactly.
     """
     return (factors
             .filter((F.col("model_id") == model_id) & is_usable_vector(F.col("features"), rank))
             .select("id", F.col("features").cast("array<double>").alias("features"))
-            .dropDuplicates(["id"]))
+            .distinct())
 
 
 def model_from_tables(model_runs: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
