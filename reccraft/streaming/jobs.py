@@ -8,10 +8,12 @@ duplicate arriving later than that is older than the watermark and dropped
 as late. Lateness is judged on arrival time only: an event rated months
 before it arrived still counts in its own day.
 
-Running values are kept by Spark's state store (checkpointed with the
-query) and emitted in ``update`` mode into batch-versioned sinks, so a query
-stopped at any point resumes from its checkpoint without losing or counting
-anything twice.
+Every statistic here is a sum or a maximum at a fine grain (a pair, or a
+title or day with one user), so each micro-batch is pre-aggregated on its own
+and merged into a log-structured sink; Spark's state store holds only the
+watermark-bounded de-duplication. The source offsets live in the query's
+checkpoint and every sink write is keyed by the batch id, so a query stopped
+at any point resumes without losing or counting anything twice.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from reccraft.operators import ratings as rops
 from reccraft.operators.stats import utc_date
 from reccraft.session import new_run_id, output_dir
 from reccraft.sources import schemas
-from reccraft.streaming.sinks import MisraGriesSink, UpsertSink, latest_state
+from reccraft.streaming.sinks import MergeSink, MisraGriesSink, latest_state
 
 DEDUPE_DELAY = "1 day"
 TOP_ITEMS_CAPACITY = 2000
@@ -59,65 +61,59 @@ def distinct_stream(events: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
             .dropDuplicates(["event_id", "received_at"]))
 
 
-def _run(df: DataFrame, sink, paths: StreamPaths, name: str, available_now: bool = True,
-         processing_time: str | None = None):
-    writer = (df.writeStream.outputMode("update").foreachBatch(sink)
+def _run(df: DataFrame, sink, paths: StreamPaths, name: str, processing_time: str | None = None):
+    writer = (df.writeStream.outputMode("append").foreachBatch(sink)
               .option("checkpointLocation", paths.checkpoint).queryName(name))
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    elif available_now:
+    else:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-# --- the streaming aggregations ----------------------------------------------
+# --- per-batch partial aggregates and how they merge -------------------------
+
+def _valid_item_user(events: DataFrame) -> DataFrame:
+    keep = (F.col("item_id").isNotNull() & F.col("user_id").isNotNull() & valid_rating(F.col("rating")))
+    return events.filter(keep)
 
-def ratings_stream(events: DataFrame) -> DataFrame:
-    """R kept current: the highest valid rating per pair.
 
-    A maximum is unchanged by repeated deliveries, so no de-duplication
-    state is needed at all.
-    """
-    return (events.filter(rops.valid_event())
-            .groupBy("user_id", "item_id").agg(F.max("rating").alias("rating")))
+def ratings_sink(paths: StreamPaths) -> MergeSink:
+    """R: the highest valid rating per pair. A maximum is unchanged by
+    repeated deliveries, so this stream needs no de-duplication state."""
+    return MergeSink(paths.table, ["user_id", "item_id"], {"rating": "max"},
+                     lambda b: b.groupBy("user_id", "item_id").agg(F.max("rating").alias("rating")))
 
 
-def item_user_stream(events: DataFrame) -> DataFrame:
-    """Per (item, user): events, rating sum and latest rated_at, from which
-    per-item counts, distinct users and means follow exactly."""
-    keep = (F.col("item_id").isNotNull() & F.col("user_id").isNotNull() & valid_rating(F.col("rating")))
-    return (distinct_stream(events.filter(keep))
-            .groupBy("item_id", "user_id")
-            .agg(F.count("*").alias("n"), F.sum("rating").alias("s"), F.max("rated_at").alias("last")))
+def item_user_sink(paths: StreamPaths) -> MergeSink:
+    """Per (item, user): events, rating sum and latest rated_at; per-item
+    counts, distinct users and means follow exactly from these."""
+    return MergeSink(paths.table, ["item_id", "user_id"], {"n": "sum", "s": "sum", "last": "max"},
+                     lambda b: b.groupBy("item_id", "user_id").agg(
+                         F.count("*").alias("n"), F.sum("rating").alias("s"), F.max("rated_at").alias("last")))
 
 
-def day_user_stream(events: DataFrame) -> DataFrame:
+def day_user_sink(paths: StreamPaths) -> MergeSink:
     """Per (UTC day of rated_at, user): events and the sum and count of the
     valid ratings among them. Null users form their own row."""
     ok = valid_rating(F.col("rating"))
-    return (distinct_stream(events.filter(F.col("rated_at").isNotNull()))
-            .groupBy(utc_date(F.col("rated_at")).alias("day"), "user_id")
-            .agg(F.count("*").alias("n"), F.sum(F.when(ok, F.col("rating"))).alias("s"),
-                 F.count(F.when(ok, F.lit(1))).alias("c")))
-
-
-def counted_stream(events: DataFrame) -> DataFrame:
-    """Distinct valid events (re-rates count), for frequent-item counting."""
-    keep = (F.col("item_id").isNotNull() & F.col("user_id").isNotNull() & valid_rating(F.col("rating")))
-    return distinct_stream(events.filter(keep)).select("item_id")
+    return MergeSink(paths.table, ["day", "user_id"], {"n": "sum", "s": "sum", "c": "sum"},
+                     lambda b: b.groupBy(utc_date(F.col("rated_at")).alias("day"), "user_id").agg(
+                         F.count("*").alias("n"), F.sum(F.when(ok, F.col("rating"))).alias("s"),
+                         F.count(F.when(ok, F.lit(1))).alias("c")))
 
 
 # --- final results read from the sinks --------------------------------------
 
 def ratings_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    state = latest_state(spark, paths.table)
+    state = ratings_sink(paths).read(spark)
     if state is None:
         return spark.createDataFrame([], schemas.RATINGS)
     return state.select("user_id", "item_id", "rating")
 
 
 def item_stats_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    state = latest_state(spark, paths.table)
+    state = item_user_sink(paths).read(spark)
     if state is None:
         return spark.createDataFrame(
             [], "item_id bigint, n_events bigint, n_users bigint, mean_rating double, last_rated_at timestamp")
@@ -127,7 +123,7 @@ def item_stats_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def daily_counts_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    state = latest_state(spark, paths.table)
+    state = day_user_sink(paths).read(spark)
     if state is None:
         return spark.createDataFrame([], "day date, n_events bigint, n_users bigint, mean_rating double")
     return state.groupBy("day").agg(
@@ -146,39 +142,33 @@ def top_items_table(spark: SparkSession, paths: StreamPaths, k: int = 10) -> Dat
 
 # --- runnable jobs -------------------------------------------------------------
 
+def _source(spark: SparkSession, source_dir: str, kw: dict) -> DataFrame:
+    return read_rating_stream(spark, source_dir, kw.pop("pattern", "rating_events*.parquet"),
+                              kw.pop("max_files_per_trigger", None))
+
+
 def start_ratings_ingest(spark: SparkSession, source_dir: str, paths: StreamPaths, **kw):
-    events = read_rating_stream(spark, source_dir, kw.pop("pattern", "rating_events*.parquet"),
-                                kw.pop("max_files_per_trigger", None))
-    return _run(ratings_stream(events), UpsertSink(paths.table, ["user_id", "item_id"]), paths,
+    events = _source(spark, source_dir, kw).filter(rops.valid_event())
+    return _run(events.select("user_id", "item_id", "rating"), ratings_sink(paths), paths,
                 "ratings_ingest", **kw)
 
 
 def start_item_stats(spark: SparkSession, source_dir: str, paths: StreamPaths, **kw):
-    events = read_rating_stream(spark, source_dir, kw.pop("pattern", "rating_events*.parquet"),
-                                kw.pop("max_files_per_trigger", None))
-    return _run(item_user_stream(events), UpsertSink(paths.table, ["item_id", "user_id"]), paths,
+    events = distinct_stream(_valid_item_user(_source(spark, source_dir, kw)))
+    return _run(events.select("item_id", "user_id", "rating", "rated_at"), item_user_sink(paths), paths,
                 "item_rating_stats", **kw)
 
 
 def start_daily_counts(spark: SparkSession, source_dir: str, paths: StreamPaths, **kw):
-    events = read_rating_stream(spark, source_dir, kw.pop("pattern", "rating_events*.parquet"),
-                                kw.pop("max_files_per_trigger", None))
-    return _run(day_user_stream(events), UpsertSink(paths.table, ["day", "user_id"]), paths,
+    events = distinct_stream(_source(spark, source_dir, kw).filter(F.col("rated_at").isNotNull()))
+    return _run(events.select("user_id", "rating", "rated_at"), day_user_sink(paths), paths,
                 "daily_rating_counts", **kw)
 
 
 def start_top_items(spark: SparkSession, source_dir: str, paths: StreamPaths,
                     capacity: int = TOP_ITEMS_CAPACITY, **kw):
-    events = read_rating_stream(spark, source_dir, kw.pop("pattern", "rating_events*.parquet"),
-                                kw.pop("max_files_per_trigger", None))
-    writer = (counted_stream(events).writeStream.outputMode("append")
-              .foreachBatch(MisraGriesSink(paths.table, "item_id", capacity))
-              .option("checkpointLocation", paths.checkpoint).queryName("top_items"))
-    if kw.get("processing_time"):
-        writer = writer.trigger(processingTime=kw["processing_time"])
-    else:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    events = distinct_stream(_valid_item_user(_source(spark, source_dir, kw))).select("item_id")
+    return _run(events, MisraGriesSink(paths.table, "item_id", capacity), paths, "top_items", **kw)
 
 
 def _paths(spark: SparkSession, job: str, out_dir: str | None) -> StreamPaths:

@@ -1,10 +1,9 @@
 """Exactly-once table sinks for ``foreachBatch``.
 
 ``foreachBatch`` may run a micro-batch again after a failure, with the same
-batch id. Every sink here writes the table state *after* batch ``n`` to its
-own folder ``version=<n>`` (overwriting that folder on a rerun) and computes
-it only from the state after the last earlier batch, so replaying a batch
-gives the same table. Readers take the newest committed version.
+batch id. Every write here goes to a folder named by the batch id
+(overwritten on a rerun) and depends only on that batch and on state from
+earlier batches, so replaying a batch gives the same table.
 """
 
 from __future__ import annotations
@@ -38,31 +37,56 @@ def write_state(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(_batch_path(root, batch_id))
 
 
-def _key_match(keys: list[str]):
-    return reduce(lambda a, b: a & b,
-                  [F.col(f"s.{k}").eqNullSafe(F.col(f"u.{k}")) for k in keys])
+class MergeSink:
+    """A log-structured table of mergeable per-key aggregates.
 
-
-class UpsertSink:
-    """Replace rows by key: the batch's rows win over the stored ones.
-
-    Fed by a streaming aggregation in ``update`` mode, whose batches carry the
-    full running values of every key that changed. Keys may be null.
+    Each micro-batch writes only its own per-key partial aggregate, as
+    ``delta/batch=<n>`` (overwritten if the batch is replayed), so the cost of
+    a batch grows with the batch, not with the table. Every
+    ``compact_every`` batches the deltas are folded into a snapshot
+    ``snapshot/version=<n>``. Reading merges the newest snapshot with the
+    deltas after it. ``merges`` maps each value column to ``sum`` or ``max``;
+    ``prepare`` turns a batch of rows into per-key partials.
     """
 
-    def __init__(self, root: str, keys: list[str]):
-        self.root = root
+    def __init__(self, root: str, keys: list[str], merges: dict[str, str], prepare,
+                 compact_every: int = 16):
+        self.root = root.rstrip("/")
         self.keys = keys
+        self.merges = merges
+        self.prepare = prepare
+        self.compact_every = compact_every
+
+    def _merge(self, df: DataFrame) -> DataFrame:
+        fns = {"sum": F.sum, "max": F.max}
+        return df.groupBy(*self.keys).agg(*[fns[how](col).alias(col) for col, how in self.merges.items()])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        base = state_before(spark, self.root, batch_id)
-        if base is None:
-            state = batch
-        else:
-            kept = base.alias("s").join(batch.select(*self.keys).alias("u"), _key_match(self.keys), "left_anti")
-            state = kept.unionByName(batch)
-        write_state(state, self.root, batch_id)
+        part = self.prepare(batch)
+        part.write.mode("overwrite").parquet(f"{self.root}/delta/batch={batch_id:020d}")
+        if (batch_id + 1) % self.compact_every == 0:
+            snapshot = self.read(batch.sparkSession, upto=batch_id)
+            write_state(snapshot, f"{self.root}/snapshot", batch_id)
+
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
+        """The merged table after batch ``upto`` (default: the newest)."""
+        cols = [*self.keys, *self.merges]
+        snaps = [v for v in storage.committed_versions(spark, f"{self.root}/snapshot")
+                 if upto is None or int(v.rsplit(_PREFIX, 1)[1]) <= upto]
+        parts = []
+        after = -1
+        if snaps:
+            after = int(snaps[-1].rsplit(_PREFIX, 1)[1])
+            parts.append(spark.read.parquet(snaps[-1]).select(*cols))
+        if storage.exists(spark, f"{self.root}/delta"):
+            deltas = spark.read.option("basePath", f"{self.root}/delta").parquet(f"{self.root}/delta")
+            keep = F.col("batch") > after
+            if upto is not None:
+                keep = keep & (F.col("batch") <= upto)
+            parts.append(deltas.filter(keep).select(*cols))
+        if not parts:
+            return None
+        return self._merge(reduce(DataFrame.unionByName, parts))
 
 
 class MisraGriesSink:

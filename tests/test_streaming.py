@@ -14,9 +14,11 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reccraft.plans import reference_sql
 from reccraft.streaming import jobs
+from reccraft.streaming.sinks import MergeSink
 from tests.compare import assert_same_rows, duckdb_frame
 from tests.conftest import data_dir
 
@@ -91,3 +93,20 @@ def test_top_items_within_bounds(spark):
     tenth = exact["n"].iloc[9]
     must = set(exact.loc[exact["n"] > tenth + 0.002 * total, "item_id"])
     assert must <= set(got["item_id"])
+
+
+def test_merge_sink_compaction_and_replay(spark):
+    root = tempfile.mkdtemp(prefix="merge-sink-")
+    sink = MergeSink(root, ["k"], {"n": "sum", "m": "max"},
+                     lambda b: b.groupBy("k").agg(F.count("*").alias("n"), F.max("v").alias("m")),
+                     compact_every=2)
+    batches = [[(1, 5), (2, 1)], [(1, 7)], [(3, 2), (2, 9)], [(1, 1)], [(3, 4), (4, 0)]]
+    frames = [spark.createDataFrame(rows, "k int, v int") for rows in batches]
+    for i, df in enumerate(frames):
+        sink(df, i)
+    sink(frames[3], 3)  # replayed after a failure
+    sink(frames[1], 1)  # replayed below a snapshot
+    got = sorted(map(tuple, sink.read(spark).collect()))
+    assert got == [(1, 3, 7), (2, 2, 9), (3, 2, 4), (4, 1, 0)]
+    upto = sorted(map(tuple, sink.read(spark, upto=2).collect()))
+    assert upto == [(1, 2, 7), (2, 2, 9), (3, 1, 2)]
