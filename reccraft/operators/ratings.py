@@ -7,7 +7,7 @@ delivered event counted once and re-rates merged (by maximum by default).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reccraft.functions import is_finite, split_bucket, valid_id, valid_rating
@@ -41,17 +41,17 @@ def ratings_from_events(events: DataFrame, combine: str = "max") -> DataFrame:
     ``combine`` merges re-rates: ``max`` (default), ``mean`` or ``sum``. A
     maximum is unchanged by repeated deliveries, so it needs no event
     de-duplication and runs as one aggregate with map-side partial
-    aggregation. ``mean`` and ``sum`` count each event once: rows are
-    hash-partitioned by the pair once, and both the per-event de-duplication
-    and the per-pair aggregate then run without another shuffle.
+    aggregation. ``mean`` and ``sum`` count each event once: events are first
+    de-duplicated by event id (unique keys, so no task is hot), then merged
+    per pair with map-side partial aggregation, so even a pair holding a
+    large share of the log reaches its reducer as one row per map task.
     """
     valid = events.filter(valid_event()).select("event_id", "user_id", "item_id", "rating")
     if combine == "max":
         return valid.groupBy("user_id", "item_id").agg(F.max("rating").alias("rating"))
     if combine not in ("mean", "sum"):
         raise ValueError(f"unknown combine {combine!r}")
-    per_event = (valid.repartition("user_id", "item_id")
-                 .groupBy("user_id", "item_id", "event_id").agg(F.first("rating").alias("rating")))
+    per_event = valid.dropDuplicates(["event_id"])
     agg = F.avg("rating") if combine == "mean" else F.sum("rating")
     return per_event.groupBy("user_id", "item_id").agg(agg.alias("rating"),
                                                        F.count("*").alias("n_events"))
@@ -69,15 +69,16 @@ def validate_events(events: DataFrame) -> DataFrame:
     broken rule: ``null_field``, ``id_out_of_range``, ``rating_out_of_range``,
     ``duplicate_pair`` (another distinct event has the same user and item).
 
-    Rows are hash-partitioned by (user_id, item_id) once; the per-event
-    de-duplication and the per-pair window count reuse that partitioning.
+    Pair counts come from an aggregate with map-side partial aggregation and
+    are joined back (AQE splits a skewed join partition), rather than from a
+    window that would put every event of a hot pair in one task.
     """
-    distinct = (events.select("event_id", "user_id", "item_id", "rating")
-                .repartition("user_id", "item_id")
-                .dropDuplicates(["user_id", "item_id", "event_id"]))
-    n_pair = F.count(F.lit(1)).over(Window.partitionBy("user_id", "item_id"))
-    reason = F.coalesce(invalid_reason(), F.when(n_pair > 1, F.lit("duplicate_pair")))
-    return (distinct.withColumn("reason", reason)
+    distinct = distinct_events(events.select("event_id", "user_id", "item_id", "rating"))
+    pairs = (distinct.filter(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+             .groupBy("user_id", "item_id").agg(F.count("*").alias("n_pair")))
+    joined = distinct.join(pairs, ["user_id", "item_id"], "left")
+    reason = F.coalesce(invalid_reason(), F.when(F.col("n_pair") > 1, F.lit("duplicate_pair")))
+    return (joined.withColumn("reason", reason)
             .filter(F.col("reason").isNotNull())
             .select("event_id", "user_id", "item_id", "rating", "reason"))
 
