@@ -14,9 +14,9 @@ from reccraft.sources import model_store, storage, tables
 from reccraft.sources.model_store import FactorModel
 from reccraft.sources.tables import read_table
 
-# The newer and the older complete runs compared by the model-change jobs.
-NEW_MODEL = None            # latest complete run
-OLD_MODEL = "als-20261201"  # the complete run it replaces
+# The older complete run that the latest complete run replaces; the
+# model-change jobs compare the lists of the two.
+OLD_MODEL = "als-20261201"
 
 
 def ratings_r(spark: SparkSession, data_dir: str) -> DataFrame:

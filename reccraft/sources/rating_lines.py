@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from reccraft.functions import valid_id, valid_rating
 
-# ASCII white space and control characters, trimmed from lines and fields.
-_EDGE = r"^[\x00-\x20\x7f]+|[\x00-\x20\x7f]+$"
+# ASCII white space and control characters (0x00-0x20 and 0x7f), trimmed
+# from lines and fields.
+_EDGE_CHARS = "".join(chr(i) for i in range(0x21)) + "\x7f"
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _NAN = r"^(?i)[+-]?nan$"
@@ -28,8 +29,9 @@ _INFINITY = r"^(?i)[+-]?infinity$"
 
 
 def trim_edges(c: Column) -> Column:
-    """Trim ASCII white space and control characters from both ends."""
-    return F.regexp_replace(c, _EDGE, "")
+    """Trim ASCII white space and control characters from both ends
+    (a character-set trim, no regular expression)."""
+    return F.btrim(c, F.lit(_EDGE_CHARS))
 
 
 def _parse_id(field: Column) -> Column:

@@ -21,13 +21,6 @@ from tests.conftest import data_dir
 R_SQL = f"WITH {reference_sql.R} SELECT * FROM r"
 
 
-def _lists(df, key="user_id", item="item_id"):
-    out = {}
-    for row in df.collect():
-        out.setdefault(row[key], []).append((row["rank"], row[item]))
-    return {k: [i for _, i in sorted(v)] for k, v in out.items()}
-
-
 def test_train_model_laws(spark, scratch_dir):
     d = data_dir("sf0.01")
     factors = model_jobs.train_model(spark, d, scratch_dir).toPandas()
