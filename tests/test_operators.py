@@ -52,7 +52,7 @@ def test_rating_cosine_by_hand(spark):
 
 def test_rating_cosine_salting_changes_nothing(spark):
     base = sims.similar_by_ratings(ratings(spark)).collect()
-    salted = sims.similar_by_ratings(ratings(spark), salt_threshold=0, salts=4).collect()
+    salted = sims.similar_by_ratings(ratings(spark), salt_threshold=1, max_salts=4).collect()
     assert sorted(base) == sorted(salted)
 
 
