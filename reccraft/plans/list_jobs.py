@@ -13,7 +13,7 @@ from reccraft.operators.approx import ivf_top_k
 from reccraft.operators import popular as pops
 from reccraft.operators import recommend as recs
 from reccraft.operators import similarity as sims
-from reccraft.plans.common import OLD_MODEL, chosen_model, job_dir, publish, ratings_r
+from reccraft.plans.common import OLD_MODEL, chosen_model, job_dir, materialize, publish, ratings_r
 from reccraft.sources import storage, tables
 
 K = 10
@@ -56,7 +56,7 @@ def fill_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """A list for every member: model rows, else the popular list."""
     members = tables.members(spark, data_dir)
     r = ratings_r(spark, data_dir)
-    model_lists = recs.recommend_for_users(chosen_model(spark, data_dir), K, seen=r)
+    model_lists = materialize(recs.recommend_for_users(chosen_model(spark, data_dir), K, seen=r))
     return recs.fill_cold_start(model_lists, members, pops.popular_items(r, K, by="count"))
 
 
@@ -85,7 +85,7 @@ def similar_items_by_ratings_capped(spark: SparkSession, data_dir: str, max_per_
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the catalog reached by the users' lists and the most listed title."""
-    lists = recommend_for_users(spark, data_dir).cache()
+    lists = materialize(recommend_for_users(spark, data_dir))
     n_catalog = tables.movies(spark, data_dir).select(F.count_distinct("item_id")).scalar()
     per_item = lists.groupBy("item_id").agg(F.count_distinct("user_id").alias("n"))
     top = per_item.groupBy().agg(F.max(F.struct("n", (-F.col("item_id")).alias("neg"))).alias("t")).scalar()

@@ -16,7 +16,7 @@ from reccraft.operators.export import export_key_value
 from reccraft.operators.popular import popular_unseen
 from reccraft.operators.recommend import recommend_for_users
 from reccraft.operators.scoring import predict
-from reccraft.plans.common import chosen_model, job_dir, publish, ratings_r, split_r
+from reccraft.plans.common import chosen_model, job_dir, materialize, publish, ratings_r, split_r
 from reccraft.plans.log_jobs import ingest_rating_events
 from reccraft.sources import model_store
 from reccraft.sources.model_store import FactorModel
@@ -161,8 +161,8 @@ def tune_als_grid(spark: SparkSession, data_dir: str, max_iter: int = 10, seed:
     (ties to the earlier entry). Test pairs need a user and an item seen in
     training. Each setting is a distributed ALS fit; only its RMSE returns."""
     train, test = split_r(spark, data_dir)
-    train = train.checkpoint()
-    test = test.checkpoint()
+    train = materialize(train)
+    test = materialize(test)
     rows = []
     for rank in TUNE_RANKS:
         for reg in TUNE_REGS:
@@ -175,7 +175,7 @@ def tune_als_grid(spark: SparkSession, data_dir: str, max_iter: int = 10, seed:
 def model_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out RMSE/MAE of the global mean, the bias baseline and a fresh ALS fit."""
     train, test = split_r(spark, data_dir)
-    train = train.checkpoint()
+    train = materialize(train)
     gm = mops.error_summary(bops.global_mean_predict(train, test)).select(F.lit("global_mean").alias("method"), "*")
     bl = mops.error_summary(bops.baseline_predict(bops.fit_baseline(train), test)).select(
         F.lit("baseline").alias("method"), "*")
