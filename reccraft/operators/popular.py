@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reccraft.functions import round6
+from reccraft.session import ensure_checkpoint_dir
 
 _ASCII_SPACE_EDGES = r"^[ \t\n\r\f\x0b]+|[ \t\n\r\f\x0b]+$"
 
@@ -60,21 +61,41 @@ def popular_by_genre(ratings: DataFrame, movies: DataFrame, k: int = 10) -> Data
             .select("genre", "item_id", "n_ratings", "rank"))
 
 
+def global_positions(df: DataFrame, order: list, name: str = "pos") -> DataFrame:
+    """Add the 1-based position of every row in a total ``order``.
+
+    The rows are sorted with Spark's range-partitioned sort; each sorted
+    partition numbers its own rows and adds the row count of all earlier
+    partitions (one small row per partition), so no task ever holds more
+    than its own partition. The numbered rows are checkpointed to fix their
+    partition assignment before the offsets are taken.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = (df.orderBy(*order)
+              .select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+              .checkpoint())
+    counts = tagged.groupBy("_pid").agg(F.count("*").alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition of the sort: bounded by the partition count.
+    offsets = counts.select("_pid", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (tagged.join(F.broadcast(offsets), "_pid")
+            .select(*df.columns, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).alias(name)))
+
+
 def popular_unseen(ratings: DataFrame, seen: DataFrame, k: int = 10) -> DataFrame:
     """For every user of ``ratings``: the ``k`` items with most ``seen`` pairs
     (ties to lower item_id) among items the user has no ``seen`` pair for.
 
-    Items are ranked once globally. A user's list is the first ``k`` global
-    positions that are not among the user's seen positions, so it always lies
+    Items are ranked once globally (``global_positions``). A user's list is
+    the first ``k`` global positions that are not among the user's seen
+    positions, so it always lies
     within the first ``k + |seen of user|`` positions; each user's seen
     positions up to that bound are gathered (bounded by the user's history)
     and the free positions are found with array functions. Nothing is paired
     beyond ``k`` rows per user.
     """
     counts = seen.groupBy("item_id").agg(F.count("*").alias("n"))
-    w = Window.orderBy(F.col("n").desc(), F.col("item_id").asc())
-    # One row per catalog item; the window's single partition is bounded by the catalog.
-    positions = counts.select("item_id", F.row_number().over(w).alias("pos"))
+    positions = global_positions(counts, [F.col("n").desc(), F.col("item_id").asc()]).select("item_id", "pos")
     n_items = positions.groupBy().agg(F.count("*")).scalar()
     per_user_seen = (seen.select("user_id", "item_id").join(positions, "item_id")
                      .groupBy("user_id").agg(F.collect_list("pos").alias("seen_pos")))
