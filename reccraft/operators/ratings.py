@@ -57,6 +57,36 @@ def ratings_from_events(events: DataFrame, combine: str = "max") -> DataFrame:
                                                        F.count("*").alias("n_events"))
 
 
+def ratings_from_table(df: DataFrame, user: str, item: str, rating: str,
+                       combine: str = "max") -> DataFrame:
+    """Map any interaction table to ratings, merging repeated pairs by
+    ``max``, ``avg`` or ``sum`` (one aggregate with map-side partial
+    aggregation)."""
+    fns = {"max": F.max, "avg": F.avg, "mean": F.avg, "sum": F.sum}
+    if combine not in fns:
+        raise ValueError(f"unknown combine {combine!r}")
+    return (df.select(F.col(user).cast("bigint").alias("user_id"), F.col(item).cast("bigint").alias("item_id"),
+                      F.col(rating).cast("double").alias("rating"))
+            .groupBy("user_id", "item_id").agg(fns[combine]("rating").alias("rating")))
+
+
+def validate_ratings(ratings: DataFrame, lo: float = 1.0, hi: float = 5.0) -> DataFrame:
+    """Rows of a ratings table that break an invariant, with ``reason``
+    (first match): ``null_field``, ``id_out_of_range``,
+    ``rating_out_of_range`` (outside ``[lo, hi]`` or NaN), ``duplicate_pair``.
+    Clean input gives no rows. Pair counts come from a partial aggregate
+    joined back, so a hot pair never gathers in one task."""
+    pairs = (ratings.filter(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+             .groupBy("user_id", "item_id").agg(F.count("*").alias("_n")))
+    reason = (F.when(F.col("user_id").isNull() | F.col("item_id").isNull() | F.col("rating").isNull(),
+                     F.lit("null_field"))
+              .when(~(valid_id(F.col("user_id")) & valid_id(F.col("item_id"))), F.lit("id_out_of_range"))
+              .when(~valid_rating(F.col("rating"), lo, hi), F.lit("rating_out_of_range"))
+              .when(F.col("_n") > 1, F.lit("duplicate_pair")))
+    return (ratings.join(pairs, ["user_id", "item_id"], "left").withColumn("reason", reason)
+            .filter(F.col("reason").isNotNull()).drop("_n"))
+
+
 def quarantine_events(events: DataFrame) -> DataFrame:
     """Events that cannot become ratings, one per event_id, with a reason."""
     return (events.withColumn("reason", invalid_reason())

@@ -150,26 +150,11 @@ def ranking_metrics_popular(spark: SparkSession, data_dir: str, k: int = 10) ->
     return mops.ranking_metrics(popular_unseen(r, train, k), test, k)
 
 
-def _als_rmse(train: DataFrame, test: DataFrame, rank: int, max_iter: int, reg: float, seed: int) -> float:
-    model = als_ops.fit_als(train, rank, max_iter, reg, seed)
-    scored = als_ops.predict_als(model, test)
-    return scored.groupBy().agg(F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2))).first()[0]
-
-
 def tune_als_grid(spark: SparkSession, data_dir: str, max_iter: int = 10, seed: int = 42) -> DataFrame:
-    """Held-out RMSE for each (rank, reg) of the grid; the lowest is flagged
-    (ties to the earlier entry). Test pairs need a user and an item seen in
-    training. Each setting is a distributed ALS fit; only its RMSE returns."""
-    train, test = split_r(spark, data_dir)
-    train = materialize(train)
-    test = materialize(test)
-    rows = []
-    for rank in TUNE_RANKS:
-        for reg in TUNE_REGS:
-            rows.append((rank, max_iter, float(reg), float(_als_rmse(train, test, rank, max_iter, reg, seed))))
-    best = min(range(len(rows)), key=lambda i: (rows[i][3], i))
-    data = [(*row, i == best) for i, row in enumerate(rows)]
-    return spark.createDataFrame(data, "rank int, max_iter int, reg double, rmse double, is_best boolean")
+    """Held-out RMSE for each (rank, reg) of the grid, rank outer and reg
+    inner; the lowest is flagged (ties to the earlier entry)."""
+    grid = [{"rank": r, "max_iter": max_iter, "reg": g, "seed": seed} for r in TUNE_RANKS for g in TUNE_REGS]
+    return als_ops.tune_als(ratings_r(spark, data_dir), grid, seed=seed)
 
 
 def model_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

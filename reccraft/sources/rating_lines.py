@@ -45,14 +45,20 @@ def _parse_rating(field: Column) -> Column:
             .when(field.rlike(_DECIMAL), field.try_cast("double")))
 
 
-def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def _literal_pattern(sep: str) -> str:
+    """A Java regular expression matching ``sep`` literally."""
+    return "\\Q" + sep.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+
+
+def parse_lines(lines: DataFrame, line_col: str = "line", sep: str = "::") -> DataFrame:
     """Annotate every line with its parse.
 
     Adds ``is_blank``, ``n_fields``, ``user_id``, ``item_id``, ``rating`` and
     ``parsed`` (true when all three values parsed). Other columns are kept.
+    ``sep`` is a literal separator.
     """
     line = F.col(line_col)
-    fields = F.split(line, "::", -1)
+    fields = F.split(line, _literal_pattern(sep), -1)
     parts = lines.select(
         "*",
         (trim_edges(line) == "").alias("is_blank"),
@@ -112,6 +118,24 @@ def ratings_from_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # --- text files -------------------------------------------------------------
 
+def read_ratings(spark: SparkSession, path: str, sep: str = "::", on_error: str = "fail") -> DataFrame:
+    """Read ``user<sep>item<sep>rating`` text files as ratings
+    (``user_id, item_id, rating``), values as written.
+
+    Blank lines are skipped. A line that does not parse fails the read
+    (``on_error="fail"``, checked with one small job) or is dropped
+    (``on_error="drop"``).
+    """
+    if on_error not in ("fail", "drop"):
+        raise ValueError(f"unknown on_error {on_error!r}")
+    p = parse_lines(read_text_lines(spark, path), sep=sep).filter(~F.col("is_blank"))
+    if on_error == "fail":
+        bad = p.filter(~F.col("parsed")).select("file_name", "line").limit(1).collect()
+        if bad:
+            raise ValueError(f"malformed rating line in {bad[0]['file_name']}: {bad[0]['line'][:200]!r}")
+    return p.filter("parsed").select("user_id", "item_id", "rating")
+
+
 def write_ratings_text(ratings: DataFrame, path: str, sep: str = "::") -> None:
     """Write ratings as ``user<sep>item<sep>rating`` lines into a new folder."""
     (ratings.select(F.concat_ws(sep, F.col("user_id").cast("string"), F.col("item_id").cast("string"),

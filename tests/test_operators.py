@@ -227,3 +227,33 @@ def test_capped_history_keeps_highest(spark):
     r = ratings(spark, [(1, i, float(i % 5 + 1)) for i in range(20)])
     kept = sorted(row.item_id for row in sims.cap_user_history(r, 4).collect())
     assert kept == [4, 9, 14, 19]
+
+
+def test_read_ratings_separator_and_errors(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "ratings.txt")
+    with open(path, "w") as f:
+        f.write("1|2|3\n\n4|5|2.5\n")
+    got = sorted(map(tuple, lines.read_ratings(spark, path, sep="|").collect()))
+    assert got == [(1, 2, 3.0), (4, 5, 2.5)]
+    bad = os.path.join(scratch_dir, "bad.txt")
+    with open(bad, "w") as f:
+        f.write("1::2::3\n1::x::3\n")
+    with pytest.raises(ValueError):
+        lines.read_ratings(spark, bad)
+    assert lines.read_ratings(spark, bad, on_error="drop").count() == 1
+
+
+def test_ratings_from_table_merges_pairs(spark):
+    df = spark.createDataFrame([(1, 2, 3.0), (1, 2, 5.0), (2, 2, 1.0)], "u int, i int, r double")
+    got = {(r.user_id, r.item_id): r.rating for r in rops.ratings_from_table(df, "u", "i", "r", "avg").collect()}
+    assert got == {(1, 2): 4.0, (2, 2): 1.0}
+
+
+def test_validate_ratings_table(spark):
+    df = spark.createDataFrame(
+        [(7, 7, 1.0), (7, 7, 2.0), (1, None, 3.0), (1, 3, 9.0), (3000000000, 2, 3.0), (1, 4, float("nan")),
+         (1, 5, 4.0)], "user_id bigint, item_id bigint, rating double")
+    got = sorted(((r.user_id, r.item_id, r.reason) for r in rops.validate_ratings(df).collect()), key=str)
+    assert got == sorted([(7, 7, "duplicate_pair"), (7, 7, "duplicate_pair"), (1, None, "null_field"),
+                          (1, 3, "rating_out_of_range"), (3000000000, 2, "id_out_of_range"),
+                          (1, 4, "rating_out_of_range")], key=str)
