@@ -85,3 +85,24 @@ def guest_impact(events: DataFrame, ratings: DataFrame, guest_id: int = 1) -> Da
         n_pairs.alias("n_pairs"),
         F.try_divide(n_pairs, pairs.getField("all_pairs")).cast("double").alias("share_pairs"),
         (n_pairs * (n_pairs - 1) / 2).cast("bigint").alias("n_co_pairs"))
+
+
+def late_arrival_profile(events: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
+    """How late rating events arrive, per normalised client.
+
+    Over distinct events with both timestamps: ``n_events``, ``n_late``
+    (received more than ``late_after_hours`` after being rated),
+    ``share_late``, ``max_delay_days`` (largest arrival delay) and
+    ``n_clock_ahead`` (rated_at after received_at: a device clock running
+    ahead). These figures size watermark delays for the streaming jobs.
+    """
+    ev = distinct_events(events.filter(F.col("rated_at").isNotNull() & F.col("received_at").isNotNull()))
+    delay = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("rated_at"))
+    ev = ev.select(normalise_client(F.col("client")).alias("client"), delay.alias("d"))
+    late = F.col("d") > F.lit(int(late_after_hours * 3_600_000_000))
+    return ev.groupBy("client").agg(
+        F.count("*").alias("n_events"),
+        F.count(F.when(late, F.lit(1))).alias("n_late"),
+        (F.count(F.when(late, F.lit(1))) / F.count("*")).alias("share_late"),
+        (F.max("d") / F.lit(86_400_000_000.0)).alias("max_delay_days"),
+        F.count(F.when(F.col("d") < 0, F.lit(1))).alias("n_clock_ahead"))

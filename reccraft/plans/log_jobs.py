@@ -102,6 +102,11 @@ def guest_account_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return sops.guest_impact(tables.rating_events(spark, data_dir), ratings_r(spark, data_dir))
 
 
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival delays per client: late share, largest delay, clocks ahead."""
+    return sops.late_arrival_profile(tables.rating_events(spark, data_dir))
+
+
 def popular_items_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return pops.popular_items(ratings_r(spark, data_dir), by="count")
 

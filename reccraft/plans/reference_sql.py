@@ -470,4 +470,14 @@ aud AS (
     WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.user_id = u.id AND r.item_id = i.id))
   WHERE rank <= 10)
 {_kv('audience', 'aud', 'item_id', 'user_id')}""",
+    "late_arrival_profile": """
+WITH d AS (
+  SELECT lower(regexp_replace(client, '^[ \\t\\n\\r\\f\\x0b]+|[ \\t\\n\\r\\f\\x0b]+$', '', 'g')) AS client,
+         epoch_us(received_at) - epoch_us(rated_at) AS d
+  FROM (SELECT DISTINCT ON (event_id) * FROM rating_events)
+  WHERE rated_at IS NOT NULL AND received_at IS NOT NULL)
+SELECT client, count(*) AS n_events, count(*) FILTER (WHERE d > 86400000000) AS n_late,
+       count(*) FILTER (WHERE d > 86400000000) / count(*) AS share_late,
+       max(d) / 86400000000.0 AS max_delay_days, count(*) FILTER (WHERE d < 0) AS n_clock_ahead
+FROM d GROUP BY 1""",
 }
