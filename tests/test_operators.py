@@ -257,3 +257,11 @@ def test_validate_ratings_table(spark):
     assert got == sorted([(7, 7, "duplicate_pair"), (7, 7, "duplicate_pair"), (1, None, "null_field"),
                           (1, 3, "rating_out_of_range"), (3000000000, 2, "id_out_of_range"),
                           (1, 4, "rating_out_of_range")], key=str)
+
+
+def test_global_positions_across_partitions(spark):
+    rows = [(i, (i * 7919) % 113) for i in range(2000)]
+    df = spark.createDataFrame(rows, "item_id bigint, n bigint").repartition(13)
+    got = {r.item_id: r.pos for r in pops.global_positions(df, [F.col("n").desc(), F.col("item_id").asc()]).collect()}
+    expect = {item: pos for pos, (item, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])), start=1)}
+    assert got == expect
