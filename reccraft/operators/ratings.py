@@ -35,7 +35,7 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
-def ratings_from_events(events: DataFrame, combine: str = "max") -> DataFrame:
+def ratings_from_events(events: DataFrame, combine: str = "max", check_ids: bool = True) -> DataFrame:
     """The ratings table R: one row per (user_id, item_id).
 
     ``combine`` merges re-rates: ``max`` (default), ``mean`` or ``sum``. A
@@ -45,8 +45,12 @@ def ratings_from_events(events: DataFrame, combine: str = "max") -> DataFrame:
     de-duplicated by event id (unique keys, so no task is hot), then merged
     per pair with map-side partial aggregation, so even a pair holding a
     large share of the log reaches its reducer as one row per map task.
+    ``check_ids=False`` keeps ids outside the 32-bit range (for tables that
+    are not fed to ALS).
     """
-    valid = events.filter(valid_event()).select("event_id", "user_id", "item_id", "rating")
+    keep = valid_event() if check_ids else (
+        F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & valid_rating(F.col("rating")))
+    valid = events.filter(keep).select("event_id", "user_id", "item_id", "rating")
     if combine == "max":
         return valid.groupBy("user_id", "item_id").agg(F.max("rating").alias("rating"))
     if combine not in ("mean", "sum"):

@@ -33,7 +33,7 @@ def clean_rating_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def ratings_from_events_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per pair with re-rates merged by their mean, and the event count."""
-    return rops.ratings_from_events(tables.rating_events(spark, data_dir), combine="mean")
+    return rops.ratings_from_events(tables.rating_events(spark, data_dir), combine="mean", check_ids=False)
 
 
 def latest_rating_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:

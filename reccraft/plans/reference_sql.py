@@ -239,7 +239,6 @@ GROUP BY 1""",
 SELECT user_id, item_id, avg(rating) AS rating, count(*) AS n_events
 FROM (SELECT DISTINCT ON (event_id) * FROM rating_events)
 WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND isfinite(rating) AND rating BETWEEN 1 AND 5
-  AND user_id BETWEEN 0 AND 2147483647 AND item_id BETWEEN 0 AND 2147483647
 GROUP BY 1, 2""",
     "latest_rating_per_pair": """
 SELECT user_id, item_id, arg_max(rating, (rated_at, event_id)) AS rating, max(rated_at) AS rated_at,
