@@ -11,6 +11,7 @@ import pyspark
 import pytest
 from pyspark.sql import functions as F
 
+from reccraft.__main__ import main, named_jobs
 from reccraft.functions import round6
 from reccraft.operators import baseline as bops
 from reccraft.operators import export as xops
@@ -265,3 +266,10 @@ def test_global_positions_across_partitions(spark):
     got = {r.item_id: r.pos for r in pops.global_positions(df, [F.col("n").desc(), F.col("item_id").asc()]).collect()}
     expect = {item: pos for pos, (item, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])), start=1)}
     assert got == expect
+
+
+def test_command_line_runner(spark, scratch_dir):
+    assert {"recommend_for_users", "ingest_rating_events", "stream_item_rating_stats"} <= set(named_jobs())
+    out = os.path.join(scratch_dir, "popular")
+    main(["popular_items_by_count", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), out])
+    assert spark.read.parquet(out).count() == 10
