@@ -9,18 +9,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for. AQE re-plans joins from runtime sizes,
-# splits skewed shuffle partitions and coalesces small ones toward the
-# advisory size; scans split files into 256 MiB pieces; streaming state lives
-# in RocksDB (on local disk, checkpointed), not on the JVM heap; timestamps
-# are handled in UTC.
+# splits skewed shuffle partitions and coalesces small ones; timestamps are
+# handled in UTC. Partition sizes keep Spark's defaults, which suit both
+# small and very large inputs.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-    "spark.sql.files.maxPartitionBytes": "256m",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
