@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reccraft.functions import round6
-from reccraft.session import ensure_checkpoint_dir
+from reccraft.session import checkpoint
 
 _ASCII_SPACE_EDGES = r"^[ \t\n\r\f\x0b]+|[ \t\n\r\f\x0b]+$"
 
@@ -70,10 +70,8 @@ def global_positions(df: DataFrame, order: list, name: str = "pos") -> DataFrame
     than its own partition. The numbered rows are checkpointed to fix their
     partition assignment before the offsets are taken.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    tagged = (df.orderBy(*order)
-              .select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
-              .checkpoint())
+    tagged = checkpoint(df.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")))
     counts = tagged.groupBy("_pid").agg(F.count("*").alias("_n"), F.min("_mid").alias("_first"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition of the sort: bounded by the partition count.

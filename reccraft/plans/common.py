@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reccraft.functions import is_finite_vector
 from reccraft.operators import ratings as rops
-from reccraft.session import ensure_checkpoint_dir, output_dir
+from reccraft.session import checkpoint, output_dir
 from reccraft.sources import model_store, storage, tables
 from reccraft.sources.model_store import FactorModel
 from reccraft.sources.tables import read_table
@@ -70,8 +70,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and cut its lineage,
     for results read by more than one branch of a plan; a lost executor then
     re-reads the written copy instead of recomputing it."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    return checkpoint(df)
 
 
 def publish(df: DataFrame, root: str) -> DataFrame:

@@ -6,7 +6,8 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. AQE re-plans joins from runtime sizes,
 # splits skewed shuffle partitions and coalesces small ones; timestamps are
@@ -65,6 +66,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return base
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    An eager checkpoint runs the plan once for its own count and once more to
+    write the files unless the rows are persisted, so they are persisted for
+    the duration of the checkpoint and released afterwards; the returned
+    DataFrame reads the written files.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = held.checkpoint()
+    held.unpersist()
+    return out
+
+
 def new_run_id() -> str:
     """A sortable, unique id for one run of a job."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
