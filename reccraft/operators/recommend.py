@@ -20,7 +20,11 @@ def recommend_for_users(model: FactorModel, k: int = 10, users: DataFrame | None
     """
     q = model.users
     if users is not None:
-        q = q.join(users.select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
+        wanted = users.select(F.col("user_id").alias("id")).distinct()
+        q = q.join(wanted, "id", "left_semi")
+        if seen is not None:
+            # Only the requested users' seen pairs travel into the blocks.
+            seen = seen.join(wanted.withColumnRenamed("id", "user_id"), "user_id", "left_semi")
     c = model.items
     if items is not None:
         c = c.join(items.select(F.col("item_id").alias("id")).distinct(), "id", "left_semi")
@@ -37,7 +41,10 @@ def recommend_for_items(model: FactorModel, k: int = 10, items: DataFrame | None
     """Best ``k`` users per item (``item_id, user_id, score, rank``)."""
     q = model.items
     if items is not None:
-        q = q.join(items.select(F.col("item_id").alias("id")).distinct(), "id", "left_semi")
+        wanted = items.select(F.col("item_id").alias("id")).distinct()
+        q = q.join(wanted, "id", "left_semi")
+        if seen is not None:
+            seen = seen.join(wanted.withColumnRenamed("id", "item_id"), "item_id", "left_semi")
     ex = None
     if seen is not None:
         ex = seen.select(F.col("item_id").alias("query_id"), F.col("user_id").alias("candidate_id"))
