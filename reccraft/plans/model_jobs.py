@@ -137,9 +137,14 @@ def rating_metrics_global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranking_metrics_model(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """List quality of the chosen model with training pairs as the seen set."""
+    """List quality of the chosen model with training pairs as the seen set.
+
+    Only users with a relevant held-out rating enter the means, so lists are
+    scored for those users only.
+    """
     train, test = split_r(spark, data_dir)
-    recs = recommend_for_users(chosen_model(spark, data_dir), k, seen=train)
+    judged = test.filter(F.col("rating") >= 4.0).select("user_id").distinct()
+    recs = recommend_for_users(chosen_model(spark, data_dir), k, users=judged, seen=train)
     return mops.ranking_metrics(recs, test, k)
 
 
