@@ -34,25 +34,34 @@ def build_session(master: str | None = None, app_name: str = "reccraft",
     return builder.getOrCreate()
 
 
+# Scratch folders made for local sessions that name no shared folder, by
+# application id.
+_LOCAL_SCRATCH: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Checkpoints, written intermediate tables and job outputs live below it, so
     every executor can read them. The setting is read from the session and is
-    never invented here: a job that needs it fails clearly when it is unset.
+    never invented for a cluster: a job that needs it fails clearly when it
+    is unset. A single-machine (``local``) session without it gets a private
+    scratch folder for that application.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    if sc.applicationId in _LOCAL_SCRATCH:
+        return _LOCAL_SCRATCH[sc.applicationId]
+    current = sc.getCheckpointDir()
     if current:
         # SparkContext adds a per-application sub-folder; use its parent.
         return current.rstrip("/").rsplit("/", 1)[0]
-    if spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared storage to name; a private
-        # scratch folder plays that role for this application only.
+    if sc.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="reccraft-")
-        spark.conf.set("spark.checkpoint.dir", folder)
+        _LOCAL_SCRATCH[sc.applicationId] = folder
+        sc.setCheckpointDir(f"{folder}/checkpoints")
         return folder
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
