@@ -15,6 +15,8 @@ Layout:
 * ``operators`` - the DataFrame-in, DataFrame-out building blocks.
 * ``plans``     - named end-to-end jobs over a folder of tables.
 * ``streaming`` - Structured Streaming jobs over the rating log.
+
+``python -m reccraft JOB DATA_DIR OUTPUT`` runs one named job.
 """
 
 import sys as _sys
