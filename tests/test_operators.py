@@ -273,3 +273,26 @@ def test_command_line_runner(spark, scratch_dir):
     out = os.path.join(scratch_dir, "popular")
     main(["popular_items_by_count", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), out])
     assert spark.read.parquet(out).count() == 10
+
+
+def test_grouped_block_top_k_brute_force(spark):
+    rng = [(i, [math.sin(i * 1.3 + d * 0.7) for d in range(3)]) for i in range(40)]
+    items = [(i, v, i % 4) for i, v in rng]
+    users = [(100 + u, [math.cos(u * 0.9 + d) for d in range(3)]) for u in range(12)]
+    routes = [(100 + u, g) for u in range(12) for g in ((u % 4), ((u + 1) % 4))]
+    seen = [(100 + u, (u * 3) % 40) for u in range(12)]
+    q = spark.createDataFrame([(uid, vec, g) for uid, vec in users for r_uid, g in routes if r_uid == uid],
+                              "id bigint, features array<double>, list bigint")
+    c = spark.createDataFrame(items, "id bigint, features array<double>, list bigint")
+    ex = spark.createDataFrame(seen, "query_id bigint, candidate_id bigint")
+    got = sorted(map(tuple, block_top_k(q, c, 3, exclude=ex, group_col="list",
+                                        query_block=2, candidate_block=3).collect()))
+    expect = []
+    for uid, vec in users:
+        groups = {g for r_uid, g in routes if r_uid == uid}
+        cands = [(round(math.floor(sum(a * b for a, b in zip(vec, v)) * 1e6 + 0.5) / 1e6, 6), i)
+                 for i, v, g in items if g in groups and (uid, i) not in seen]
+        for rank, (score, i) in enumerate(sorted(cands, key=lambda t: (-t[0], t[1]))[:3], start=1):
+            expect.append((uid, i, score, rank))
+    assert [(a, b, r) for a, b, _, r in got] == [(a, b, r) for a, b, _, r in sorted(expect)]
+    assert all(abs(x[2] - y[2]) <= 1e-6 for x, y in zip(got, sorted(expect)))
