@@ -20,6 +20,7 @@ from reccraft.operators import popular as pops
 from reccraft.operators import ratings as rops
 from reccraft.operators import similarity as sims
 from reccraft.operators import stats as sops
+from reccraft.operators.approx import ivf_top_k
 from reccraft.operators.topk import block_top_k
 from reccraft.sources import rating_lines as lines
 
@@ -296,3 +297,17 @@ def test_grouped_block_top_k_brute_force(spark):
             expect.append((uid, i, score, rank))
     assert [(a, b, r) for a, b, _, r in got] == [(a, b, r) for a, b, _, r in sorted(expect)]
     assert all(abs(x[2] - y[2]) <= 1e-6 for x, y in zip(got, sorted(expect)))
+
+
+def test_ivf_recall_on_synthetic_vectors(spark):
+    # Vectors made up for the test: 1,500 candidates, 60 queries, 8 dimensions.
+    cands = [(i, [math.sin(i * 0.37 + d * 1.1) + 0.3 * math.cos(i * 0.011 * (d + 1)) for d in range(8)])
+             for i in range(1500)]
+    queries = [(10_000 + q, [math.cos(q * 0.53 + d * 0.9) for d in range(8)]) for q in range(60)]
+    c = spark.createDataFrame(cands, "id bigint, features array<double>")
+    q = spark.createDataFrame(queries, "id bigint, features array<double>")
+    exact = {(r.query_id, r.candidate_id) for r in block_top_k(q, c, 10).collect()}
+    approx = ivf_top_k(q, c, 10, probe_fraction=0.2, min_candidates=50).collect()
+    got = {(r.query_id, r.candidate_id) for r in approx}
+    assert len(got & exact) / len(exact) >= 0.9
+    assert len(approx) == 600
