@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reccraft.llm import bpe, fingerprints, language, mixing, pii, quality, secret_scan, simhash
+from reccraft.llm import bpe, fingerprints, language, mixing, pii, quality, secret_scan, simhash, substrings
 from reccraft.llm.spans import listed
 from reccraft.llm.text import word_count
 
@@ -111,3 +111,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     named = language.identify_languages(docs.select("doc_id", "text"), model)
     return named.select("doc_id", (_fold(4) == 2).alias("held_out"), F.col("identified.language").alias("lang_pred"),
                         F.col("identified.score").alias("score"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is left without passages that came before?"""
+    left = substrings.remove_repeats(documents(spark, data_dir))
+    return left.select("doc_id", "n_words", "n_removed", _digest(F.col("kept")).alias("kept_sha256"))
