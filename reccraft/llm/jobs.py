@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reccraft.llm import bpe, fingerprints, language, mixing, pii, quality, secret_scan, simhash, substrings
+from reccraft.llm import bpe, fingerprints, language, mixing, pii, quality, secret_scan, simhash, substrings, vector_search
 from reccraft.llm.spans import listed
 from reccraft.llm.text import word_count
 
@@ -117,3 +117,10 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is left without passages that came before?"""
     left = substrings.remove_repeats(documents(spark, data_dir))
     return left.select("doc_id", "n_words", "n_removed", _digest(F.col("kept")).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one."""
+    vectors = spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
+    found = vector_search.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
