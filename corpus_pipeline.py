@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reccraft.llm import bpe, language, mixing, pii, simhash
+from reccraft.llm.shared import limit_text_batches
 from reccraft.llm.text import word_count
 from reccraft.session import output_dir
 from reccraft.sources import storage
@@ -29,6 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Drop texts in no language that the labelled ones teach: null texts,
     texts without a letter and letter salad. A missing language is filled in.
     Without any labelled text, only texts without content are dropped."""
+    limit_text_batches(spark)
     model = language.learn_languages(docs)
     if not model.languages:
         return docs.select(COLUMNS).filter(F.col("text").rlike(r"\p{L}"))
@@ -40,6 +42,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
     Repeated rows are kept once; a row without an id stays."""
+    limit_text_batches(spark)
     found = simhash.near_duplicates(docs)
     copies = found.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
     return docs.select(COLUMNS).join(copies, "doc_id", "left_anti").dropDuplicates()
@@ -64,6 +67,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Token ids of each document; none for an empty one."""
+    limit_text_batches(spark)
     automaton = bpe.load(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     coded = docs.select("doc_id", "lang", "source", bpe.encode(spark, automaton, F.col("text")).alias("ids"))
     return coded.withColumn("n_tokens", F.size("ids").cast("long"))

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+import weakref
 from array import array
 from itertools import chain
 
@@ -33,8 +34,8 @@ from pyspark.sql import functions as F
 
 from reccraft.llm.shared import Shared
 
-_CACHED_WORDS = 600_000
-_CACHED_ARCS = 2_000_000
+_CACHED_WORDS = 250_000
+_CACHED_ARCS = 300_000
 _START = -1
 
 
@@ -49,13 +50,15 @@ def _byte_symbols() -> list[str]:
 class _Words(dict):
     """Arc ids of each stretch between spaces seen so far, within a bounded size."""
 
-    def __init__(self, pieces, read):
+    def __init__(self, automaton: MergeAutomaton):
         super().__init__()
-        self._pieces, self._read = pieces, read
+        # A weak reference, so that workers free an automaton once it is unused.
+        self._automaton = weakref.proxy(automaton)
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        pieces = self._pieces(word)
-        arcs = self._read(word) if pieces == [word] else tuple(chain.from_iterable(map(self.__getitem__, pieces)))
+        pieces = self._automaton.pieces(word)
+        arcs = self._automaton.read(word) if pieces == [word] \
+            else tuple(chain.from_iterable(map(self.__getitem__, pieces)))
         if len(self) >= _CACHED_WORDS:
             self.clear()
         self[word] = arcs
@@ -91,7 +94,8 @@ class MergeAutomaton:
 
     def _prepare(self) -> None:
         self._table: dict[tuple[int, int], bool] = {}
-        self._words = _Words(regex.compile(self._split).findall, self._read)
+        self._words = _Words(self)
+        self.pieces = regex.compile(self._split).findall
         self._labels_by_symbol: dict = {}
         for token in self._born:
             label, node = self.labels[token], self._labels_by_symbol
@@ -103,7 +107,7 @@ class MergeAutomaton:
             if self.special else None
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("_table", "_words", "_labels_by_symbol", "_specials")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("_table", "_words", "_labels_by_symbol", "_specials", "pieces")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
@@ -130,7 +134,8 @@ class MergeAutomaton:
                 return True
         return False
 
-    def _read(self, word: str) -> tuple[int, ...]:
+    def read(self, word: str) -> tuple[int, ...]:
+        """The arcs that spell one pre-split word."""
         symbols = [self._symbols[b] for b in word.encode("utf-8")]
         symbols[-1] += self._end
         size, table = len(symbols), self._table

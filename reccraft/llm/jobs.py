@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reccraft.llm import bpe, fingerprints, language, mixing, pii, quality, secret_scan, simhash, substrings, vector_search
+from reccraft.llm.shared import limit_text_batches
 from reccraft.llm.spans import listed
 from reccraft.llm.text import word_count
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    limit_text_batches(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
 

@@ -25,3 +25,14 @@ class Shared(Generic[Model]):
         if not hasattr(self._data, "unpickled"):
             self._data.unpickled = cloudpickle.loads(self._data.value)
         return self._data.unpickled
+
+
+def limit_text_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send texts to Python workers at most ``rows`` at a time.
+
+    Spark's default of 10,000 suits short rows; as many long documents may not
+    fit in a worker's memory. A smaller limit of the session is kept.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))
