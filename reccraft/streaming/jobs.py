@@ -1,17 +1,15 @@
 """Streaming jobs over the rating log.
 
-The log is read with ``readStream`` and its explicit schema. Repeated
-deliveries are identical rows, so they share ``received_at``; de-duplicating
-on ``(event_id, received_at)`` under a watermark on ``received_at`` keeps
-the de-duplication state to one watermark delay of arrivals, while a
-duplicate arriving later than that is older than the watermark and dropped
-as late. Lateness is judged on arrival time only: an event rated months
-before it arrived still counts in its own day.
+The log is read with ``readStream`` and its explicit schema, from single files
+or from folders of part files. An event counts once, whenever it arrives and
+however far apart its repeated deliveries are: event ids are remembered without
+a watermark, so no row is ever too late. That state grows with the log, one id
+per event; it is partitioned by the id and kept on the executors' disks
+(RocksDB) with its changes in the query's checkpoint.
 
 Every statistic here is a sum or a maximum at a fine grain (a pair, or a
 title or day with one user), so each micro-batch is pre-aggregated on its own
-and merged into a log-structured sink; Spark's state store holds only the
-watermark-bounded de-duplication. The source offsets live in the query's
+and merged into a log-structured sink. The source offsets live in the query's
 checkpoint and every sink write is keyed by the batch id, so a query stopped
 at any point resumes without losing or counting anything twice.
 """
@@ -30,7 +28,8 @@ from reccraft.session import new_run_id, output_dir
 from reccraft.sources import schemas
 from reccraft.streaming.sinks import MergeSink, MisraGriesSink, latest_state
 
-DEDUPE_DELAY = "1 day"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 TOP_ITEMS_CAPACITY = 2000
 
 
@@ -48,17 +47,18 @@ class StreamPaths:
 
 def read_rating_stream(spark: SparkSession, source_dir: str, pattern: str = "rating_events*.parquet",
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """The rating log as a stream of Parquet files matching ``pattern``."""
-    reader = spark.readStream.schema(schemas.RATING_EVENTS).option("pathGlobFilter", pattern)
+    """The rating log as a stream of the Parquet files, and of the files in the
+    folders, that match ``pattern`` below ``source_dir``."""
+    reader = spark.readStream.schema(schemas.RATING_EVENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{pattern}")
 
 
-def distinct_stream(events: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Each delivered event once (state bounded by the watermark delay)."""
-    return (events.withWatermark("received_at", delay)
-            .dropDuplicates(["event_id", "received_at"]))
+def distinct_stream(events: DataFrame) -> DataFrame:
+    """Each delivered event once, in whatever order and batch it arrives."""
+    events.sparkSession.conf.set(_STATE_STORE, _DISK_STATE)
+    return events.dropDuplicates(["event_id"])
 
 
 def _run(df: DataFrame, sink, paths: StreamPaths, name: str, processing_time: str | None = None):

@@ -65,14 +65,18 @@ class MergeSink:
         part = self.prepare(batch)
         part.write.mode("overwrite").parquet(f"{self.root}/delta/batch={batch_id:020d}")
         if (batch_id + 1) % self.compact_every == 0:
-            snapshot = self.read(batch.sparkSession, upto=batch_id)
+            # A replayed batch must not read the snapshot that it writes again.
+            snapshot = self._merged(batch.sparkSession, batch_id, batch_id - 1)
             write_state(snapshot, f"{self.root}/snapshot", batch_id)
 
     def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
         """The merged table after batch ``upto`` (default: the newest)."""
+        return self._merged(spark, upto, upto)
+
+    def _merged(self, spark: SparkSession, upto: int | None, last_snapshot: int | None) -> DataFrame | None:
         cols = [*self.keys, *self.merges]
         snaps = [v for v in storage.committed_versions(spark, f"{self.root}/snapshot")
-                 if upto is None or int(v.rsplit(_PREFIX, 1)[1]) <= upto]
+                 if last_snapshot is None or int(v.rsplit(_PREFIX, 1)[1]) <= last_snapshot]
         parts = []
         after = -1
         if snaps:

@@ -1,8 +1,8 @@
-"""Streaming jobs: resume after a stop and replay of a batch change nothing.
+"""Streaming jobs: order, resume after a stop and replay of a batch change nothing.
 
-The log is split by event_id into four files written one after another, as
-files would land in arrival order; the stream sees two, stops, then sees the
-rest. Finally the last batch's commit record is removed so the engine runs
+The log is split by event_id into four files that land newest first, each with
+some deliveries of the next one repeated; the stream sees two, stops, then sees
+the rest. Finally the last batch's commit record is removed so the engine runs
 that batch again with the same id.
 """
 
@@ -12,6 +12,7 @@ import glob
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ FOLDER = "sf0.01"
 def _slices(spark, n=4):
     table = pq.read_table(os.path.join(data_dir(FOLDER), "rating_events.parquet")).sort_by("event_id")
     size = -(-table.num_rows // n)
-    return [table.slice(i * size, size) for i in range(n)]
+    parts = [pa.concat_tables([table.slice(i * size, size), table.slice((i + 1) * size, 40)]) for i in range(n)]
+    return parts[::-1]
 
 
 def _write(part, folder, i):
@@ -73,6 +75,17 @@ def test_resume_and_replay(spark, name):
     assert_same_rows(result(spark, paths).toPandas(), expected)
 
 
+@pytest.mark.parametrize("name", [*sorted(STARTERS), "stream_top_items_approx"])
+def test_folder_of_part_files(spark, scratch_dir, name):
+    os.makedirs(f"{scratch_dir}/rating_events.parquet")
+    for i, part in enumerate(_slices(spark)):
+        pq.write_table(part, f"{scratch_dir}/rating_events.parquet/part-{i}.parquet")
+    job = getattr(jobs, name)
+    in_parts = job(spark, scratch_dir, f"{scratch_dir}/a").toPandas()
+    assert len(in_parts)
+    assert_same_rows(in_parts, job(spark, data_dir(FOLDER), f"{scratch_dir}/b").toPandas())
+
+
 def test_top_items_within_bounds(spark):
     source = tempfile.mkdtemp(prefix="stream-src-")
     paths = jobs.StreamPaths.under(tempfile.mkdtemp(prefix="stream-out-"))
@@ -108,5 +121,7 @@ def test_merge_sink_compaction_and_replay(spark):
     sink(frames[1], 1)  # replayed below a snapshot
     got = sorted(map(tuple, sink.read(spark).collect()))
     assert got == [(1, 3, 7), (2, 2, 9), (3, 2, 4), (4, 1, 0)]
+    sink(frames[3], 3)  # replayed after its snapshot was written
+    assert sorted(map(tuple, sink.read(spark).collect())) == got
     upto = sorted(map(tuple, sink.read(spark, upto=2).collect()))
     assert upto == [(1, 2, 7), (2, 2, 9), (3, 1, 2)]
