@@ -189,24 +189,29 @@ def standin_ratings(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
                     & (F.col("rating") >= 1) & (F.col("rating") <= 5)))
 
 
-def upsert_latest(base: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge updates into a ratings table so each pair holds its most recent
-    known rating.
-
-    ``base``: ``user_id, item_id, rating, source, updated_at`` (file rows have
-    a null ``updated_at``). ``updates``: ``user_id, item_id, rating, rated_at,
-    event_id`` with at most one row per pair (see ``latest_per_pair``). An
-    update wins unless the stored row is an event at least as recent, so
-    applying the same updates twice gives the same table.
+def upsert_latest(stored: DataFrame | None, file_ratings: DataFrame, updates: DataFrame) -> DataFrame:
+    """Merge file ratings and events into a ratings table so each pair holds
+    its most recent known rating.
+
+    ``stored`` is an earlier result, or None: ``user_id, item_id, rating,
+    source, updated_at, event_id``; file rows have neither time nor event.
+    ``file_ratings``: ``user_id, item_id, rating``. ``updates``: ``user_id,
+    item_id, rating, rated_at, event_id``. A pair's latest event wins (ties:
+    higher event_id), otherwise its highest file rating, so the same table
+    results from one merge of everything and from any number of merges.
     """
-    u = updates.select("user_id", "item_id", F.col("rating").alias("u_rating"),
-                       F.col("rated_at").alias("u_at"))
-    j = base.join(u, ["user_id", "item_id"], "full_outer")
-    take_update = F.col("u_at").isNotNull() & (
-        F.col("updated_at").isNull() | (F.col("u_at") > F.col("updated_at")))
-    return j.select(
-        "user_id", "item_id",
-        F.when(take_update, F.col("u_rating")).otherwise(F.col("rating")).alias("rating"),
-        F.when(take_update, F.lit("event")).otherwise(F.col("source")).alias("source"),
-        F.when(take_update, F.col("u_at")).otherwise(F.col("updated_at")).alias("updated_at"),
-    )
+    def rows(df: DataFrame, event: F.Column, file_rating: F.Column) -> DataFrame:
+        return df.select("user_id", "item_id", event.alias("event"), file_rating.alias("file_rating"))
+
+    none = F.lit(None)
+    event_type = "struct<updated_at: timestamp, event_id: bigint, rating: double>"
+    both = (rows(file_ratings, none.cast(event_type), F.col("rating"))
+            .unionAll(rows(updates, F.struct(F.col("rated_at").alias("updated_at"), "event_id", "rating"), none.cast("double"))))
+    if stored is not None:
+        is_event = F.col("source") == "event"
+        both = both.unionAll(rows(stored, F.when(is_event, F.struct("updated_at", "event_id", "rating")),
+                                  F.when(~is_event, F.col("rating"))))
+    return (both.groupBy("user_id", "item_id").agg(F.max("event").alias("event"), F.max("file_rating").alias("file_rating"))
+            .select("user_id", "item_id", F.coalesce("event.rating", "file_rating").alias("rating"),
+                    F.when(F.col("event").isNotNull(), "event").otherwise("file").alias("source"),
+                    "event.updated_at", "event.event_id"))

@@ -14,10 +14,6 @@ from reccraft.sources import model_store, storage, tables
 from reccraft.sources.model_store import FactorModel
 from reccraft.sources.tables import read_table
 
-# The older complete run that the latest complete run replaces; the
-# model-change jobs compare the lists of the two.
-OLD_MODEL = "als-20261201"
-
 
 def ratings_r(spark: SparkSession, data_dir: str) -> DataFrame:
     """R: the ratings table built from the rating log (max merge)."""
@@ -34,6 +30,11 @@ def chosen_model(spark: SparkSession, data_dir: str, model_id: str | None = None
     return model_store.load_model(spark, data_dir, model_id)
 
 
+def previous_model_id(spark: SparkSession, data_dir: str) -> str:
+    """The complete run that the latest complete run replaces."""
+    return model_store.choose_run(read_table(spark, data_dir, "model_runs"), back=1)["model_id"]
+
+
 def standin_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-in ratings derived from the order tables."""
     return rops.standin_ratings(read_table(spark, data_dir, "orders"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reccraft.operators import ratings as rops
 from reccraft.plans.common import job_dir, publish, standin_ratings
@@ -32,20 +31,18 @@ def ingest_rating_files(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the log's latest valid rating per pair into the file ratings.
+    """Merge the log's latest valid rating per pair and the file ratings into
+    the stored table.
 
-    The stored table (its latest committed version, or the file ratings on
-    the first run) is merged by (user_id, item_id) and written as a new
-    version; rerunning with the same events gives the same table.
+    The table's latest committed version, if any, is merged by (user_id,
+    item_id) with all lines and events of now and written as a new version;
+    rerunning with the same input gives the same table.
     """
     root = job_dir(spark, "upsert_ratings", out_dir, data_dir)
     stored = storage.read_latest(spark, f"{root}/ratings")
-    if stored is None:
-        file_ratings, _ = lines_src.ratings_from_lines(tables.spread(tables.rating_lines(spark, data_dir)))
-        stored = file_ratings.select("user_id", "item_id", "rating", F.lit("file").alias("source"),
-                                     F.lit(None).cast("timestamp").alias("updated_at"))
+    file_ratings, _ = lines_src.ratings_from_lines(tables.spread(tables.rating_lines(spark, data_dir)))
     updates = rops.latest_per_pair(tables.rating_events(spark, data_dir), check_ids=True)
-    return publish(rops.upsert_latest(stored, updates), f"{root}/ratings")
+    return publish(rops.upsert_latest(stored, file_ratings, updates), f"{root}/ratings").drop("event_id")
 
 
 def rating_text_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

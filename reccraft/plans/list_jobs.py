@@ -13,7 +13,7 @@ from reccraft.operators.approx import ivf_top_k
 from reccraft.operators import popular as pops
 from reccraft.operators import recommend as recs
 from reccraft.operators import similarity as sims
-from reccraft.plans.common import OLD_MODEL, chosen_model, job_dir, materialize, publish, ratings_r
+from reccraft.plans.common import chosen_model, job_dir, materialize, previous_model_id, publish, ratings_r
 from reccraft.sources import storage, tables
 
 K = 10
@@ -161,7 +161,7 @@ def popular_list_export(spark: SparkSession, data_dir: str, out_dir: str | None
 def model_list_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: how the served list moves from the older to the newer model."""
     r = ratings_r(spark, data_dir)
-    old = recs.recommend_for_users(chosen_model(spark, data_dir, OLD_MODEL), K, seen=r)
+    old = recs.recommend_for_users(chosen_model(spark, data_dir, previous_model_id(spark, data_dir)), K, seen=r)
     new = recs.recommend_for_users(chosen_model(spark, data_dir), K, seen=r)
     return xops.list_overlap(old, new)
 
@@ -172,7 +172,7 @@ def serving_store_delta(spark: SparkSession, data_dir: str, out_dir: str | None
 
     The stored table starts as the older lists when nothing is stored yet.
     """
-    old = user_lists(spark, data_dir, OLD_MODEL)
+    old = materialize(user_lists(spark, data_dir, previous_model_id(spark, data_dir)))
     new = user_lists(spark, data_dir)
     delta = xops.key_value_delta(old, new)
     root = job_dir(spark, "serving_store", out_dir, data_dir)

@@ -18,6 +18,7 @@ from reccraft.operators.recommend import recommend_for_users
 from reccraft.operators.scoring import predict
 from reccraft.plans.common import chosen_model, job_dir, materialize, publish, ratings_r, split_r
 from reccraft.plans.log_jobs import ingest_rating_events
+from reccraft.session import new_run_id
 from reccraft.sources import model_store
 from reccraft.sources.model_store import FactorModel
 from reccraft.sources.tables import read_table
@@ -38,18 +39,28 @@ def flat_factor_rows(model: FactorModel) -> DataFrame:
     return factor_rows(model).select("side", "id", F.posexplode("features").alias("dim", "value"))
 
 
+def _train_and_save(spark: SparkSession, ratings: DataFrame, store: str, rank: int = 10, max_iter: int = 10,
+                    reg: float = 0.1, seed: int = 42) -> FactorModel:
+    """Fit ALS under a new model_id, save it and load it back. The run is
+    recorded ``failed`` with its start time before the fit begins."""
+    model_id, started = f"als-{new_run_id()}", _dt.datetime.now(_dt.timezone.utc)
+    model_store.record_run(spark, store, {"model_id": model_id, "rank": rank, "max_iter": max_iter,
+                                          "reg_param": reg, "seed": seed}, "failed", started)
+    model_store.save_model(als_ops.fit_als(ratings, rank, max_iter, reg, seed, model_id), store, started)
+    return model_store.load_saved_model(spark, store, model_id)
+
+
 def train_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                 rank: int = 10, max_iter: int = 10, reg: float = 0.1, seed: int = 42) -> DataFrame:
     """Fit ALS on R and save it in a model store under a new model_id.
 
-    The run is recorded ``failed`` before any factor is written and
+    The run is recorded ``failed`` before the fit starts and
     ``complete`` after both factor tables commit. Returns the saved factors
     (``side, id, features``), read back from the store.
     """
     store = job_dir(spark, "models", out_dir, data_dir)
-    model = als_ops.fit_als(ratings_r(spark, data_dir), rank, max_iter, reg, seed)
-    model_store.save_model(model, store, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
-    return factor_rows(model_store.load_saved_model(spark, store, model.model_id))
+    ratings = materialize(ratings_r(spark, data_dir))
+    return factor_rows(_train_and_save(spark, ratings, store, rank, max_iter, reg, seed))
 
 
 def save_and_reload_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -205,8 +216,6 @@ def nightly_user_recommendations(spark: SparkSession, data_dir: str, out_dir: st
     """
     root = job_dir(spark, "nightly", out_dir, data_dir)
     r = ingest_rating_events(spark, data_dir, f"{root}/ratings_log")
-    model = als_ops.fit_als(r)
-    model_store.save_model(model, f"{root}/models")
-    saved = model_store.load_saved_model(spark, f"{root}/models", model.model_id)
+    saved = _train_and_save(spark, r, f"{root}/models")
     lists = recommend_for_users(saved, k, seen=r)
     return publish(export_key_value(lists, "user_id", "item_id", "user"), f"{root}/key_value")

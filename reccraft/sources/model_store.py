@@ -2,12 +2,13 @@
 
 A model store has the same three tables as a data folder: ``model_runs``
 (one record per run and status), ``user_factors`` and ``item_factors``
-(``model_id, id, features``), the factor tables partitioned by ``model_id``
-so loading one run prunes every other run's files.
+(``model_id, id, features``). Every save writes its factors to folders of its
+own, which its ``complete`` record names, so loading reads one save's files and
+saving a run again never touches what an earlier save left.
 
 A run is recorded ``failed`` before its factors are written and ``complete``
 only after both factor tables have committed, so a run that stops midway is
-never chosen as complete and a save stopped midway leaves no loadable model.
+never chosen as complete and a save stopped midway is never loaded.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reccraft.functions import is_usable_vector
+from reccraft.session import new_run_id
 from reccraft.sources import schemas, storage
 from reccraft.sources.tables import read_table
 
@@ -38,6 +41,11 @@ class FactorModel:
     users: DataFrame
     items: DataFrame
 
+    @property
+    def parameters(self) -> dict:
+        return {"model_id": self.model_id, "rank": self.rank, "max_iter": self.max_iter,
+                "reg_param": self.reg_param, "seed": self.seed}
+
 
 def resolve_runs(model_runs: DataFrame) -> DataFrame:
     """One row per model_id; ``complete`` wins over any other record."""
@@ -50,19 +58,20 @@ def resolve_runs(model_runs: DataFrame) -> DataFrame:
                     "r.reg_param", "r.seed"))
 
 
-def choose_run(model_runs: DataFrame, model_id: str | None = None):
+def choose_run(model_runs: DataFrame, model_id: str | None = None, back: int = 0):
     """The run record to use: ``model_id`` if given (it must be complete),
-    else the complete run with the latest ``trained_at``.
+    else the complete run with the latest ``trained_at``, or the one ``back``
+    complete runs before it.
 
-    Only one small parameter row reaches the driver.
+    Only a few small parameter rows reach the driver.
     """
     runs = resolve_runs(model_runs).filter(F.col("status") == "complete")
     if model_id is not None:
         runs = runs.filter(F.col("model_id") == model_id)
-    row = runs.orderBy(F.col("trained_at").desc(), F.col("model_id").desc()).limit(1).collect()
-    if not row:
+    row = runs.orderBy(F.col("trained_at").desc(), F.col("model_id").desc()).limit(back + 1).collect()
+    if len(row) <= back:
         raise ValueError(f"no complete model run{'' if model_id is None else ' ' + model_id}")
-    return row[0]
+    return row[back]
 
 
 def usable_factors(factors: DataFrame, model_id: str, rank: int) -> DataFrame:
@@ -99,17 +108,19 @@ def load_model(spark: SparkSession, data_dir: str, model_id: str | None = None)
 
 # --- a writable store -------------------------------------------------------
 
-def _run_record(spark: SparkSession, model: FactorModel, status: str,
-                trained_at: _dt.datetime) -> DataFrame:
-    return spark.createDataFrame(
-        [(model.model_id, trained_at, status, model.rank, model.max_iter,
-          float(model.reg_param), int(model.seed))], schemas.MODEL_RUNS)
+_SAVED_RUNS = T.StructType([*schemas.MODEL_RUNS.fields, T.StructField("saved_as", T.StringType())])
+
 
+def record_run(spark: SparkSession, store: str, parameters: dict, status: str,
+               trained_at: _dt.datetime, saved_as: str | None = None) -> None:
+    """Append one run record (``failed`` or ``complete``).
 
-def record_run(spark: SparkSession, store: str, model: FactorModel, status: str,
-               trained_at: _dt.datetime) -> None:
-    """Append one run record (``failed`` or ``complete``)."""
-    (_run_record(spark, model, status, trained_at).coalesce(1)
+    ``trained_at`` is when the run started, with its time zone; ``saved_as``
+    names the folders of a complete save.
+    """
+    row = {**parameters, "reg_param": float(parameters["reg_param"]), "trained_at": trained_at,
+           "status": status, "saved_as": saved_as}
+    (spark.createDataFrame([tuple(row[name] for name in _SAVED_RUNS.names)], _SAVED_RUNS).coalesce(1)
      .write.mode("append").parquet(f"{store}/model_runs"))
 
 
@@ -118,29 +129,27 @@ def save_model(model: FactorModel, store: str,
     """Save factors and parameters under ``model.model_id``.
 
     The run is recorded ``failed`` first and ``complete`` last, so a stopped
-    save is never loaded.
+    save is never loaded; an earlier complete save of the run stays whole.
     """
     spark = model.users.sparkSession
-    trained_at = trained_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    record_run(spark, store, model, "failed", trained_at)
+    trained_at = trained_at or _dt.datetime.now(_dt.timezone.utc)
+    saved_as = new_run_id()
+    record_run(spark, store, model.parameters, "failed", trained_at)
     for side, df in (("user_factors", model.users), ("item_factors", model.items)):
-        (df.select("id", F.col("features").cast("array<float>").alias("features"))
-         .write.mode("overwrite").parquet(f"{store}/{side}/model_id={model.model_id}"))
-    record_run(spark, store, model, "complete", trained_at)
-
-
-def _store_factors(spark: SparkSession, store: str, side: str) -> DataFrame:
-    return (spark.read.schema("id bigint, features array<float>, model_id string")
-            .option("basePath", f"{store}/{side}")
-            .parquet(f"{store}/{side}")
-            .select("model_id", "id", "features"))
+        (df.select(F.lit(model.model_id).alias("model_id"), "id", F.col("features").cast("array<float>").alias("features"))
+         .write.parquet(f"{store}/{side}/{saved_as}"))
+    record_run(spark, store, model.parameters, "complete", trained_at, saved_as)
 
 
 def load_saved_model(spark: SparkSession, store: str, model_id: str | None = None) -> FactorModel:
-    """Load a complete run from a store written by ``save_model``."""
+    """Load the newest complete save of a run (default: of the latest complete
+    run) from a store written by ``save_model``."""
     if not storage.exists(spark, f"{store}/model_runs"):
         raise ValueError(f"no model store at {store}")
-    runs = spark.read.schema(schemas.MODEL_RUNS).parquet(f"{store}/model_runs")
+    runs = spark.read.schema(_SAVED_RUNS).parquet(f"{store}/model_runs")
     run = choose_run(runs, model_id)
-    return model_from_tables(runs, _store_factors(spark, store, "user_factors"),
-                             _store_factors(spark, store, "item_factors"), run["model_id"])
+    saved_as = (runs.filter((F.col("model_id") == run["model_id"]) & (F.col("status") == "complete"))
+                .agg(F.max("saved_as")).first()[0])
+    users, items = (spark.read.schema(schemas.FACTORS).parquet(f"{store}/{side}/{saved_as}")
+                    for side in ("user_factors", "item_factors"))
+    return model_from_tables(runs, users, items, run["model_id"])

@@ -22,10 +22,11 @@ from reccraft.functions import valid_id, valid_rating
 # ASCII white space and control characters (0x00-0x20 and 0x7f), trimmed
 # from lines and fields.
 _EDGE_CHARS = "".join(chr(i) for i in range(0x21)) + "\x7f"
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_NAN = r"^(?i)[+-]?nan$"
-_INFINITY = r"^(?i)[+-]?infinity$"
+# ``\z`` is the very end; ``$`` would also match before a final line separator.
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_NAN = r"^(?i)[+-]?nan\z"
+_INFINITY = r"^(?i)[+-]?infinity\z"
 
 
 def trim_edges(c: Column) -> Column:

@@ -3,7 +3,9 @@ NumPy, by round trips and by held-out accuracy."""
 
 from __future__ import annotations
 
+import dataclasses
 import datetime
+import time
 
 import numpy as np
 import pytest
@@ -41,11 +43,36 @@ def test_train_model_laws(spark, scratch_dir):
 
 def test_stopped_save_is_never_loaded(spark, scratch_dir):
     model = model_store.load_model(spark, data_dir("sf0.001"))
-    model_store.record_run(spark, scratch_dir, model, "failed", datetime.datetime(2027, 1, 1))
-    (model.users.select("id", F.col("features").cast("array<float>"))
-     .write.parquet(f"{scratch_dir}/user_factors/model_id={model.model_id}"))
+    started = datetime.datetime(2027, 1, 1, tzinfo=datetime.timezone.utc)
+    stopping = dataclasses.replace(model, items=model.items.withColumn("features", F.raise_error(F.lit("stopped")).cast("array<double>")))
+    with pytest.raises(Exception, match="stopped"):
+        model_store.save_model(stopping, scratch_dir, started)
     with pytest.raises(ValueError):
         model_store.load_saved_model(spark, scratch_dir, model.model_id)
+    model_store.save_model(model, scratch_dir, started)
+    with pytest.raises(Exception, match="stopped"):
+        model_store.save_model(dataclasses.replace(stopping, users=model.users.limit(5)), scratch_dir, started)
+    loaded = model_store.load_saved_model(spark, scratch_dir)
+    assert (loaded.users.count(), loaded.items.count()) == (model.users.count(), model.items.count())
+    assert loaded.parameters == model.parameters
+
+
+def test_a_fit_that_stops_stays_failed(spark, scratch_dir, monkeypatch):
+    def stopped(*args):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(als_ops, "fit_als", stopped)
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        before = time.time()
+        with pytest.raises(RuntimeError):
+            model_jobs.train_model(spark, data_dir("sf0.001"), scratch_dir)
+        run = spark.read.parquet(f"{scratch_dir}/model_runs").select("status", F.unix_timestamp("trained_at").alias("at")).collect()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert [r["status"] for r in run] == ["failed"] and before - 2 <= run[0]["at"] <= time.time()
 
 
 def test_flagship_lists_are_full_and_unseen(spark):
@@ -171,6 +198,24 @@ def test_upsert_is_idempotent(spark, scratch_dir):
     assert first == second
 
 
+def test_upserts_in_steps_equal_one_merge(spark):
+    def files(*rows):
+        return spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+
+    def events(*rows):
+        return spark.createDataFrame(
+            [(u, i, r, datetime.datetime(2026, 1, day), e) for u, i, r, day, e in rows],
+            "user_id long, item_id long, rating double, rated_at timestamp, event_id long")
+
+    old, new = [(1, 1, 2.0), (1, 2, 3.0)], [(1, 2, 4.0), (5, 5, 1.0)]
+    early, tied = [(1, 1, 5.0, 3, 10), (2, 2, 4.0, 3, 11)], [(1, 1, 1.0, 3, 12), (2, 2, 1.0, 2, 13)]
+    first = rops.upsert_latest(None, files(*old), events(*early))
+    steps = rops.upsert_latest(first, files(*old, *new), events(*tied)).collect()
+    whole = rops.upsert_latest(None, files(*old, *new), events(*early, *tied)).collect()
+    assert sorted(map(tuple, steps), key=lambda r: r[:2]) == sorted(map(tuple, whole), key=lambda r: r[:2])
+    assert {r[:2]: r[2] for r in map(tuple, steps)} == {(1, 1): 1.0, (1, 2): 4.0, (2, 2): 4.0, (5, 5): 1.0}
+
+
 def test_ingest_writes_ratings_and_quarantine(spark, scratch_dir):
     d = data_dir("odd")
     r = log_jobs.ingest_rating_events(spark, d, scratch_dir)
