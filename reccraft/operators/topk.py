@@ -3,11 +3,11 @@
 Scoring all pairs as rows would emit |queries| x |candidates| rows. Instead,
 both sides are hashed into blocks of bounded size (``collect_list`` of at most
 ``block`` vectors each), every query block is paired with every candidate
-block through an equi-join on the candidate block number, and a NumPy kernel
+block through an equi-join on both block numbers, and a NumPy kernel
 inside ``mapInPandas`` scores one block pair at a time in bounded row chunks,
 masks excluded pairs and keeps a local top k. Only k rows per query and
-candidate block leave the kernel; when there is more than one candidate block,
-a ``row_number()`` window merges them into the final top k.
+candidate block leave the kernel; a ``row_number()`` window merges them into
+the final top k.
 
 Scores are double-precision dot products (one matrix product per chunk),
 rounded to 6 decimals (``floor(x * 1e6 + 0.5) / 1e6``) before the cut, and
@@ -133,7 +133,7 @@ def _hash_block(col: str, n) -> F.Column:
 def block_top_k(queries: DataFrame, candidates: DataFrame, k: int, *,
                 exclude: DataFrame | None = None, exclude_same_id: bool = False,
                 cosine: bool = False, group_col: str | None = None,
-                query_block: int = 4096, candidate_block: int = 8192) -> DataFrame:
+                query_block: int = 1024, candidate_block: int = 4096) -> DataFrame:
     """Top ``k`` candidates per query by rounded dot product (or cosine).
 
     ``queries`` and ``candidates``: ``id bigint, features array<double>`` with
@@ -156,7 +156,11 @@ def block_top_k(queries: DataFrame, candidates: DataFrame, k: int, *,
     c = candidates.withColumn("g", F.col(group_col).cast("bigint") if group_col else F.lit(0).cast("bigint"))
     q_counts = dict(q.groupBy("g").count().collect())
     c_counts = dict(c.groupBy("g").count().collect())
-    plan = [(g, max(1, math.ceil(q_counts[g] / query_block)), max(1, math.ceil(c_counts[g] / candidate_block)))
+    cores = spark.sparkContext.defaultParallelism
+    # Without groups, at least as many query blocks as keep the cores busy.
+    least = 1 if group_col else cores
+    plan = [(g, max(math.ceil(q_counts[g] / query_block), min(least, math.ceil(q_counts[g] / 128))),
+             math.ceil(c_counts[g] / candidate_block))
             for g in sorted(q_counts) if g in c_counts]
     if not plan:
         return spark.createDataFrame([], OUTPUT_SCHEMA)
@@ -166,6 +170,7 @@ def block_top_k(queries: DataFrame, candidates: DataFrame, k: int, *,
         q = q.withColumn("qb", _hash_block("id", n_qb))
         c = c.withColumn("cb", _hash_block("id", n_cb))
         qb = _blocks(q, "q", cosine).withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1))))
+        cb = _blocks(c, "c", cosine).withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1))))
         if has_ex:
             ex = exclude.select(F.lit(0).cast("bigint").alias("g"),
                                 _hash_block("query_id", n_qb).alias("qb"),
@@ -178,20 +183,24 @@ def block_top_k(queries: DataFrame, candidates: DataFrame, k: int, *,
         c = c.join(sizes, "g").withColumn("cb", _hash_block("id", F.col("n_cb")))
         qb = (_blocks(q, "q", cosine).join(sizes, "g")
               .withColumn("cb", F.explode(F.sequence(F.lit(0), F.col("n_cb") - 1))).drop("n_qb", "n_cb"))
+        cb = (_blocks(c, "c", cosine).join(sizes, "g")
+              .withColumn("qb", F.explode(F.sequence(F.lit(0), F.col("n_qb") - 1))).drop("n_qb", "n_cb"))
         if has_ex:
             qa = q.select(F.col("id").alias("query_id"), "g", "qb")
             ca = c.select(F.col("id").alias("candidate_id"), "g", "cb")
             ex = exclude.select("query_id", "candidate_id").join(ca, "candidate_id").join(qa, ["query_id", "g"])
-    pairs = qb.join(_blocks(c, "c", cosine), ["g", "cb"])
+    # Both sides are dealt out by the pair of blocks, so each pair is one task's
+    # and no block number is a hot key. A count of partitions that is stated
+    # isn't merged at run time, which would leave the kernel to a few tasks.
+    n_pairs = sum(nq * nc for _, nq, nc in plan)
+    place, parts = ["g", "qb", "cb"], min(n_pairs, cores * 4)
+    pairs = qb.repartition(parts, *place).join(cb.repartition(parts, *place), place)
     if has_ex:
-        ex = (ex.groupBy("g", "qb", "cb")
+        ex = (ex.repartition(parts, *place).groupBy("g", "qb", "cb")
               .agg(F.collect_list(F.struct("query_id", "candidate_id")).alias("ex"))
               .select("g", "qb", "cb", F.transform("ex", lambda p: p["query_id"]).alias("ex_q"),
                       F.transform("ex", lambda p: p["candidate_id"]).alias("ex_c")))
         pairs = pairs.join(ex, ["g", "qb", "cb"], "left")
-    n_pairs = sum(nq * nc for _, nq, nc in plan)
-    parallelism = spark.sparkContext.defaultParallelism
-    pairs = pairs.repartition(min(n_pairs, max(parallelism * 4, 1)), "g", "qb", "cb")
 
     cols = ["q_ids", "q_vecs", "c_ids", "c_vecs"]
     if cosine:
@@ -199,9 +208,6 @@ def block_top_k(queries: DataFrame, candidates: DataFrame, k: int, *,
     if has_ex:
         cols += ["ex_q", "ex_c"]
     local = pairs.select(*cols).mapInPandas(_kernel(k, cosine, exclude_same_id, has_ex), OUTPUT_SCHEMA)
-    if group_col is None and plan[0][2] == 1:
-        return local
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("candidate_id").asc())
-    deduped = local.dropDuplicates(["query_id", "candidate_id"]) if group_col else local
-    return (deduped.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return (local.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("query_id", "candidate_id", "score", "rank"))

@@ -54,7 +54,7 @@ def test_rating_cosine_by_hand(spark):
 
 def test_rating_cosine_salting_changes_nothing(spark):
     base = sims.similar_by_ratings(ratings(spark)).collect()
-    salted = sims.similar_by_ratings(ratings(spark), salt_threshold=1, max_salts=4).collect()
+    salted = sims.similar_by_ratings(ratings(spark), rows_per_salt=1).collect()
     assert sorted(base) == sorted(salted)
 
 
@@ -311,3 +311,11 @@ def test_ivf_recall_on_synthetic_vectors(spark):
     got = {(r.query_id, r.candidate_id) for r in approx}
     assert len(got & exact) / len(exact) >= 0.9
     assert len(approx) == 600
+
+
+def test_numbers_followed_by_line_separators_do_not_parse(spark):
+    texts = [f"{a}::{b}::{c}" for a, b, c in [
+        ("1", "2", "NaN"), ("1", "2", "NaN\x85"), ("1", "2", "infinity\u2028"), ("1", "2", "4.5\x85"), ("1\u2028", "2", "3"), ("1", "2", "3\r")]]
+    rows = spark.createDataFrame([(n, line) for n, line in enumerate(texts)], "n int, line string")
+    parsed = {r["n"]: r["parsed"] for r in lines.parse_lines(rows).collect()}
+    assert parsed == {0: True, 1: False, 2: False, 3: False, 4: False, 5: True}
