@@ -177,5 +177,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
         return pd.DataFrame([kept_words(t, _places(p), window) for t, p in zip(whole, parts)],
                             columns=["n_words", "n_removed", "kept"])
 
-    judged = texts.join(repeats.groupBy("key").agg(F.collect_list("places").alias("parts")), "key", "left")
+    # Both joins deal out the same rows by key, so Spark shuffles the texts once.
+    judged = keyed.join(repeats.groupBy("key").agg(F.collect_list("places").alias("parts")), "key", "left")
+    judged = judged.unionAll(texts.filter("key IS NULL").withColumn("parts", F.lit(None).cast("array<binary>")))
     return judged.select(F.col("key").alias(key), without("text", "parts").alias("result")).select(key, "result.*")
