@@ -37,6 +37,8 @@ from reccraft.llm.shared import Shared
 _CACHED_WORDS = 250_000
 _CACHED_ARCS = 300_000
 _START = -1
+_BEGINNING = 3
+_REBUILT = {"_table", "_words", "_final", "_inner", "_longest_final", "_reach", "_specials", "pieces"}
 
 
 def _byte_symbols() -> list[str]:
@@ -96,18 +98,26 @@ class MergeAutomaton:
         self._table: dict[tuple[int, int], bool] = {}
         self._words = _Words(self)
         self.pieces = regex.compile(self._split).findall
-        self._labels_by_symbol: dict = {}
+        # Labels that end a word, by what they spell, and all others.
+        self._final, self._inner = {}, {}
         for token in self._born:
-            label, node = self.labels[token], self._labels_by_symbol
-            whole = label.removesuffix(self._end) if len(label) > len(self._end) else label
-            for symbol in (*whole[:-1], whole[-1] + label[len(whole):]):
-                node = node.setdefault(symbol, {})
-            node[_START] = token
+            label = self.labels[token]
+            ends_word = len(label) > len(self._end) and label.endswith(self._end)
+            if ends_word:
+                self._final[label.removesuffix(self._end)] = token
+            if not ends_word or not self._end:
+                self._inner[label] = token
+        self._longest_final = max(map(len, self._final))
+        # The length of the longest inner label that begins with these symbols.
+        self._reach: dict[str, int] = {}
+        for label in self._inner:
+            begin = label[:_BEGINNING]
+            self._reach[begin] = max(len(label), self._reach.get(begin, 0))
         self._specials = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) \
             if self.special else None
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("_table", "_words", "_labels_by_symbol", "_specials", "pieces")}
+        return {k: v for k, v in self.__dict__.items() if k not in _REBUILT}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
@@ -136,39 +146,36 @@ class MergeAutomaton:
 
     def read(self, word: str) -> tuple[int, ...]:
         """The arcs that spell one pre-split word."""
-        symbols = [self._symbols[b] for b in word.encode("utf-8")]
-        symbols[-1] += self._end
-        size, table = len(symbols), self._table
-        path, ends, left = [_START], [0], set()
-        choices = [self._arcs_from(symbols, 0)]
-        while ends[-1] < size:
-            state, arcs = path[-1], choices[-1]
-            while arcs:
-                end, token = arcs.pop()
-                known = table.get((state, token))
-                if (known or known is None and self.follows(state, token)) and end not in left:
-                    path.append(token)
-                    ends.append(end)
-                    if end < size:
-                        choices.append(self._arcs_from(symbols, end))
-                    break
+        # ASCII letters and digits are their own symbols.
+        text = word if word.isascii() and word.isalnum() else "".join([self._symbols[b] for b in word.encode("utf-8")])
+        inner, reach, table = self._inner, self._reach, self._table
+        size, at, state = len(text), 0, _START
+        path, begins, left = [], [], set()
+        # Arcs longer than ``length`` have been tried in this state.
+        length = size
+        while at < size:
+            token, rest = None, size - at
+            if length >= rest:
+                if rest <= self._longest_final:
+                    token = self._final.get(text[at:])
+                length = rest if token is not None else rest - 1
+            if token is None:
+                length = min(length, reach.get(text[at:at + _BEGINNING], _BEGINNING - 1))
+                while length > 0 and (token := inner.get(text[at:at + length])) is None:
+                    length -= 1
+            if token is None:
+                left.add(at)
+                state, before = path.pop(), begins.pop()
+                at, length = before, at - before - 1
+                continue
+            known = table.get((state, token))
+            if (known or known is None and self.follows(state, token)) and at + length not in left:
+                path.append(state)
+                begins.append(at)
+                state, at, length = token, at + length, size
             else:
-                left.add(ends.pop())
-                path.pop()
-                choices.pop()
-        return tuple(path[1:])
-
-    def _arcs_from(self, symbols: list[str], at: int) -> list[tuple[int, int]]:
-        """(end, token) of every label that the symbols spell from ``at``, shortest first."""
-        node, found = self._labels_by_symbol, []
-        for end in range(at, len(symbols)):
-            node = node.get(symbols[end])
-            if node is None:
-                break
-            token = node.get(_START)
-            if token is not None:
-                found.append((end + 1, token))
-        return found
+                length -= 1
+        return (*path[1:], state)
 
     def _plain(self, text: str) -> chain:
         text = unicodedata.normalize("NFC", text)
