@@ -25,6 +25,27 @@ MIN_SCORE = 0.5
 CONTEXT = 40
 _BOOST = 0.35
 
+# Characters of an IBAN by country code.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG DJ FR GA GQ GR IT KM MC MG MR SM TD CM",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _iban_pattern() -> str:
+    """An IBAN from its start, in groups of four with or without spaces. The
+    country code says where it ends; without a known length, any may do."""
+    forms = []
+    for length, codes in _IBAN_LENGTHS.items():
+        groups, rest = divmod(length - 4, 4)
+        forms.append(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\\x20?[A-Z0-9]{{4}}){{{groups}}}"
+                     + (f"\\x20?[A-Z0-9]{{{rest}}}" if rest else ""))
+    known = "|".join(_IBAN_LENGTHS.values()).replace(" ", "|")
+    forms.append(rf"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?")
+    return rf"^(?:{'|'.join(forms)})\b"
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -62,6 +83,9 @@ class Detector:
     score: float
     context: str
     hint: str | None = None
+    # Reads the whole span where ``pattern`` proposes its first characters only,
+    # so that a failed proposal hides nothing that begins within it.
+    whole: str | None = None
 
 
 # A search that fails at the start of a run of characters fails at every later
@@ -78,12 +102,14 @@ DETECTORS = [
              0.7, "card|visa|mastercard|credit|pay"),
     Detector("phone", r"\+[0-9][\x20().0-9-]+[0-9]",
              lambda v: F.length(_digits(v)).between(10, 15), 0.6, "phone|tel|call|mobile|fax", "+"),
-    Detector("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b",
-             iban_valid, 0.8, "iban|account|bank"),
+    Detector("iban", r"\b[A-Z]{2}[0-9]{2}(?=(?:\x20?[A-Z0-9]{4}){2})",
+             iban_valid, 0.8, "iban|account|bank", whole=_iban_pattern()),
     Detector("identity", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b",
              lambda v: ~v.rlike("^(000|666|9..)|-00-|-0000$"), 0.3, r"\bssn\b|social security|identity|tax id", "-"),
 ]
 KINDS = [d.kind for d in DETECTORS]
+# More than any span that is read from its first characters.
+_LONGEST = 50
 
 
 def _confirmed(text: Column, detector: Detector, found: Column) -> Column:
@@ -95,7 +121,14 @@ def _confirmed(text: Column, detector: Detector, found: Column) -> Column:
         return F.struct(F.lit(detector.kind).alias("kind"), span["start"].alias("start"), span["stop"].alias("stop"),
                         F.least(F.lit(detector.score) + boost, F.lit(1.0)).alias("score"))
 
-    spans = F.filter(spans_of(text, detector.pattern, found), lambda s: detector.confirm(s["value"]))
+    def read(span: Column) -> Column:
+        value = F.regexp_extract(F.substr(text, span["start"] + 1, F.lit(_LONGEST)), detector.whole, 0)
+        return F.struct(span["start"].alias("start"), (span["start"] + F.length(value)).alias("stop"), value.alias("value"))
+
+    spans = spans_of(text, detector.pattern, found)
+    if detector.whole:
+        spans = F.transform(spans, read)
+    spans = F.filter(spans, lambda s: detector.confirm(s["value"]))
     return F.filter(F.transform(spans, scored), lambda s: s["score"] >= MIN_SCORE)
 
 
