@@ -5,12 +5,13 @@ Strong candidates stand on their own: assignments to names such as
 credentials come in parts that prove little alone: a 40-character key may be
 any checksum, an endpoint any address. Such weak candidates are reported only
 where a complementary part lies within the same scope, a stretch of ``SCOPE``
-code points to either side: a key needs an access identifier or an endpoint
+code points from its start and its end: a key needs an access identifier or an endpoint
 with credentials near it, an endpoint an access identifier or a secret.
 
-Linking is an interval join of each document's parts with themselves, written
-as range-framed windows ordered by position. A scope holds a bounded number of
-parts, as each takes up characters, so the work grows with the text only.
+Linking is an interval join of each document's parts with themselves. Of all
+parts of a kind that start before a candidate, the one that ends last is the
+nearest, and of those that start after it, the first. Both are running
+extremes over the parts in order, so the work grows with the text only.
 Everything is DataFrame code that runs in the JVM.
 """
 
@@ -66,8 +67,18 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", into:
     parts = found.select("_row", "_key", F.explode_outer(
         F.when(F.greatest(*(F.size(f"_found.{k}") for k in KINDS)) > 0, F.concat(*(_parts_of_kind(F.col("_text"), k) for k in KINDS)))).alias("part"))
 
-    scope = Window.partitionBy("_row").orderBy("part.start").rangeBetween(-SCOPE, SCOPE)
-    near = {kind: F.max(F.col("part.kind") == kind).over(scope) for kind in KINDS}
+    before = Window.partitionBy("_row").orderBy("part.start").rangeBetween(Window.unboundedPreceding, 0)
+    # Descending, as a frame up to the partition's end is computed anew for every row.
+    after = Window.partitionBy("_row").orderBy(F.desc("part.start")).rangeBetween(Window.unboundedPreceding, 0)
+
+    def within_scope(kind: str) -> Column:
+        of_kind = F.col("part.kind") == kind
+        last_stop = F.max(F.when(of_kind, F.col("part.stop"))).over(before)
+        next_start = F.min(F.when(of_kind, F.col("part.start"))).over(after)
+        return F.coalesce(F.col("part.start") - last_stop <= SCOPE, F.lit(False)) | \
+            F.coalesce(next_start - F.col("part.stop") <= SCOPE, F.lit(False))
+
+    near = {kind: within_scope(kind) for kind in sorted({n for needs in _COMPLEMENTS.values() for n in needs})}
     linked = F.col("part.kind").isin(STRONG)
     for kind, needs in _COMPLEMENTS.items():
         linked |= (F.col("part.kind") == kind) & F.greatest(*(near[n] for n in needs))
