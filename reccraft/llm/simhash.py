@@ -95,12 +95,12 @@ def least_reached(values: np.ndarray, flips: np.ndarray) -> np.ndarray:
 def _link_lists(max_bits: int):
     flips = _flips(max_bits)
 
-    @F.pandas_udf("array<struct<a: long, b: long>>")
-    def links(open_bytes: pd.Series, nodes: pd.Series) -> pd.Series:
+    @F.pandas_udf("array<struct<a: int, b: int>>")
+    def links(open_bytes: pd.Series) -> pd.Series:
         out = []
-        for values, ids in zip(open_bytes, nodes):
+        for values in open_bytes:
             root = least_reached(np.asarray(values, np.int64), flips)
-            out.append([{"a": int(ids[i]), "b": int(ids[r])} for i, r in enumerate(root) if i != r])
+            out.append([{"a": i, "b": int(r)} for i, r in enumerate(root) if i != r])
         return pd.Series(out, dtype=object)
 
     return links
@@ -128,7 +128,9 @@ def fingerprint_links(distinct: DataFrame, fingerprint: str, node: str, max_bits
              .agg(F.collect_list(F.struct("open", "node")).alias("held")).filter(F.size("held") > 1)
              .select(F.transform("held", lambda x: x["open"]).alias("open"),
                      F.transform("held", lambda x: x["node"]).alias("nodes")))
-    return lists.select(F.explode(_link_lists(max_bits)("open", "nodes")).alias("link")).select("link.*").distinct()
+    placed = lists.select("nodes", _link_lists(max_bits)("open").alias("links"))
+    ends = F.transform("links", lambda x: F.struct(*(F.get("nodes", x[end]).alias(end) for end in ("a", "b"))))
+    return placed.select(F.explode(ends).alias("link")).select("link.*").distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -142,8 +144,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     key join a component but never name it; one of such rows only has none.
     """
     marked = checkpoint(docs.select(F.col(key).alias("key"), fingerprint(F.col(text), shingle_words).alias("fingerprint")))
-    distinct = checkpoint(marked.groupBy("fingerprint").agg(F.min("key").alias("node")))
+    # Nodes without a key come last, so the least node of a component has its
+    # smallest key; the fingerprint tells apart nodes that share a key or lack one.
+    distinct = checkpoint(marked.groupBy("fingerprint").agg(F.min("key").alias("key")).select(
+        "fingerprint", F.struct(F.isnull("key").alias("unnamed"), "key", "fingerprint").alias("node")))
     roots = connected_components(fingerprint_links(distinct, "fingerprint", "node", max_bits), "a", "b")
     named = (distinct.join(roots, "node", "left")
-             .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
+             .select("fingerprint", F.coalesce("component", "node")["key"].alias("component_id")))
     return marked.join(named, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component_id")
