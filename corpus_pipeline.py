@@ -22,7 +22,8 @@ from reccraft.sources import storage
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
-# A text of which a language knows less than this isn't written in it.
+# A text that scores less than this share of what a language's own labelled
+# texts do isn't written in it.
 LEAST_KNOWN = 0.1
 
 
@@ -35,7 +36,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     if not model.languages:
         return docs.select(COLUMNS).filter(F.col("text").rlike(r"\p{L}"))
     named = language.identify_languages(docs.select(COLUMNS), model)
-    known = (F.col("identified.language") != language.UNKNOWN) & (F.col("identified.score") >= LEAST_KNOWN)
+    enough = F.col("identified.score") >= LEAST_KNOWN * F.col("identified.own_score")
+    known = (F.col("identified.language") != language.UNKNOWN) & enough
     return named.filter(known).withColumn("lang", F.coalesce("lang", "identified.language")).select(COLUMNS)
 
 

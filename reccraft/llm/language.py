@@ -3,7 +3,9 @@
 Training counts the character trigrams of each language's texts and keeps
 those that are typical: frequent enough in the language and not much rarer
 there than in another one, which shuts out what stray foreign passages leave
-behind. All languages share one Bloom filter whose slots are bit masks, so one
+behind. In a script with thousands of characters hardly any trigram is
+frequent; there, the most frequent ones that make up half of the language's
+text together are kept, however rare each is. All languages share one Bloom filter whose slots are bit masks, so one
 lookup, an AND over a trigram's slots, returns every language that contains
 it. A text's score for a language is the share of its trigrams found there,
 corrected for the filter's known rate of false positives; the highest share
@@ -25,9 +27,11 @@ from pyspark.sql import functions as F
 
 from reccraft.llm.shared import Shared
 from reccraft.llm.text import scramble
+from reccraft.session import checkpoint
 
 UNKNOWN = "und"
 MIN_SHARE = 2e-5
+MIN_COVER = 0.5
 MIN_RATIO = 0.2
 
 _HASHES = 3
@@ -95,6 +99,8 @@ class LanguageFilter:
     slots: np.ndarray
     false_rates: np.ndarray
     letters: np.ndarray
+    # The share of each language's own labelled text that its trigrams make up.
+    own_shares: dict[str, float]
 
     @classmethod
     def of(cls, grams: pd.DataFrame, totals: dict[str, int]) -> LanguageFilter:
@@ -106,7 +112,7 @@ class LanguageFilter:
             np.bitwise_or.at(slots, (at, number // 64), np.uint64(1) << (number % 64).astype(np.uint64))
         filled = np.array([np.mean((slots[:, i // 64] >> np.uint64(i % 64)) & np.uint64(1)) for i in range(len(languages))])
         common = max(range(len(languages)), key=lambda i: totals[languages[i]], default=0)
-        return cls(languages, common, slots, filled ** _HASHES, letter_table())
+        return cls(languages, common, slots, filled ** _HASHES, letter_table(), grams.groupby("language")["share"].sum().to_dict())
 
     def shares(self, grams: np.ndarray) -> np.ndarray:
         """Corrected share of the trigrams that each language contains."""
@@ -135,31 +141,43 @@ def _slots_of(grams: np.ndarray, size: int) -> Iterator[np.ndarray]:
 
 
 def learn_languages(docs: DataFrame, text: str = "text", language: str = "lang",
-                    min_share: float = MIN_SHARE, min_ratio: float = MIN_RATIO) -> LanguageFilter:
+                    min_share: float = MIN_SHARE, min_ratio: float = MIN_RATIO,
+                    min_cover: float = MIN_COVER) -> LanguageFilter:
     """The filter for all languages that label texts in ``docs``.
 
     Rows without a text or a language teach nothing. What reaches the driver
-    is bounded: a language has at most ``1 / min_share`` trigrams with that
-    share of its text.
+    is at most ``1 / min_share`` trigrams of a language or, if those make up
+    less than ``min_cover`` of its text, as many as it takes to get there.
     """
     labelled = docs.filter(F.col(text).isNotNull() & F.col(language).isNotNull()).select(
         F.col(text).alias("text"), F.col(language).alias("language"))
-    counts = (labelled.mapInPandas(_count_batches, "language string, gram long, n long")
-              .groupBy("language", "gram").agg(F.sum("n").alias("n")))
-    share = F.col("n") / F.sum("n").over(Window.partitionBy("language"))
-    frequent = counts.withColumn("share", share).filter(F.col("share") >= min_share)
+    counts = checkpoint(labelled.mapInPandas(_count_batches, "language string, gram long, n long")
+                        .groupBy("language", "gram").agg(F.sum("n").alias("n")))
+    # Trigrams with the same count are kept or left out together, so the few
+    # distinct counts of a language are enough to find the least one to keep.
+    levels = counts.groupBy("language", "n").agg(F.sum("n").alias("held"))
+    own = Window.partitionBy("language")
+    total, covered = F.sum("held").over(own), F.sum("held").over(own.orderBy(F.desc("n")))
+    least = (levels.select("language", "n", total.alias("total"), (covered - F.col("held")).alias("above"))
+             .filter((F.col("n") / F.col("total") >= min_share) | (F.col("above") < min_cover * F.col("total")))
+             .groupBy("language").agg(F.min("n").alias("least"), F.first("total").alias("total")))
+    frequent = (counts.join(F.broadcast(least), "language").filter(F.col("n") >= F.col("least"))
+                .select("language", "gram", "n", (F.col("n") / F.col("total")).alias("share")))
     most = F.max("share").over(Window.partitionBy("gram"))
     kept = (frequent.withColumn("most", most).filter(F.col("share") >= min_ratio * F.col("most"))
-            .select("language", "gram", "n").toPandas())
+            .select("language", "gram", "n", "share").toPandas())
     return LanguageFilter.of(kept, kept.groupby("language")["n"].sum().to_dict())
 
 
 def identify_languages(docs: DataFrame, model: LanguageFilter, text: str = "text", into: str = "identified") -> DataFrame:
-    """Add ``into``: a struct of ``language`` and ``score`` (0 to 1) for each row."""
+    """Add ``into``: a struct of ``language``, ``score`` (0 to 1) and
+    ``own_score``, which the language's labelled texts reach on average (by
+    length), for each row."""
     shared = Shared(docs.sparkSession, model)
 
-    @F.pandas_udf("language string, score double")
+    @F.pandas_udf("language string, score double, own_score double")
     def identified(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["language", "score"])
+        found = pd.DataFrame([shared.value.predict(t) for t in texts], columns=["language", "score"])
+        return found.assign(own_score=found["language"].map(shared.value.own_shares).astype(float))
 
     return docs.withColumn(into, identified(F.col(text)))

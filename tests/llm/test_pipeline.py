@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 
 
@@ -27,3 +29,14 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, "").count() == 0
+
+
+def test_scripts_with_thousands_of_characters_are_kept(spark):
+    # Made-up text: few three-character runs come twice, as in a large corpus.
+    rnd = random.Random(11)
+    many = ["".join(chr(0x4E00 + int(3000 * rnd.random() ** 2)) for _ in range(1000)) for _ in range(90)]
+    few = ["".join(rnd.choice("abcde ") for _ in range(1000)) for _ in range(30)]
+    rows = [(i, t, "zh" if i < 90 else "en", "s", None) for i, t in enumerate(many + few)] + [(120, "\u0431\u0432\u0433" * 30, None, "s", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(120))
