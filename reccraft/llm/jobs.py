@@ -5,13 +5,17 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reccraft.llm import bpe, fingerprints, language, mixing, pii, quality, secret_scan, simhash, substrings, vector_search
+from reccraft.llm import (bpe, exact_search, fingerprints, language, lexical_search, mixing, pii, quality, secret_scan, simhash,
+                          substrings, vector_search, whitening)
 from reccraft.llm.shared import limit_text_batches
 from reccraft.llm.spans import listed
 from reccraft.llm.text import word_count
+from reccraft.llm.vectors import is_complete, stacked
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,3 +130,54 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
     found = vector_search.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def _whole_steps(vectors: DataFrame, steps: int, offset: int = 0) -> DataFrame:
+    """(vec_id, vector): complete embeddings in whole steps of 1 / ``steps``."""
+    return vectors.filter(is_complete(F.col("embedding"))).select("vec_id", F.transform(
+        "embedding", lambda x: (F.floor(steps * x.cast("double")) + offset).cast("double")).alias("vector"))
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 other vectors with the largest inner product for every fiftieth
+    one, exactly, over components in steps of 1/256."""
+    vectors = _whole_steps(spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet"), 256)
+    found = exact_search.largest_inner_products(vectors, F.col("vec_id") % 50 == 0, vector="vector")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long").alias("score"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    items = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
+    found = lexical_search.rank_documents(documents(spark, data_dir), items)
+    return found.select("item_id", "rank", F.col("id").alias("doc_id"), "score")
+
+
+def squared_deviation(vectors: np.ndarray, rows: int, sums: np.ndarray) -> list[int | None]:
+    """Sum over dimensions of ``(rows * x - sum)^2`` for whole numbers, exactly;
+    None where it exceeds 64 bits."""
+    off = rows * vectors.astype(np.int64) - sums.astype(np.int64)
+    if off.size and float(np.abs(off).max()) ** 2 * off.shape[1] >= 2.0**62:
+        return [n if n < 2**63 else None for n in (off.astype(object) ** 2).sum(axis=1)]
+    return (off**2).sum(axis=1).tolist()
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 8 leading principal components of all, scaled to
+    variance one, over components in steps of 1/1024."""
+    vectors = whitening.comparable(_whole_steps(
+        spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet"), 1024, 100_000), "vector")
+    model = whitening.fit_whitening(vectors, vector="vector")
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None:
+        return spark.createDataFrame([], schema)
+
+    @F.pandas_udf("long")
+    def deviation(values: pd.Series) -> pd.Series:
+        return pd.Series(squared_deviation(stacked(values, len(model.sums)), model.rows, model.sums), dtype="Int64")
+
+    each = vectors.select("vec_id", deviation("vector").alias("deviation"), model.apply(F.col("vector")).alias("values"))
+    explained = F.array(*map(F.lit, model.explained.tolist()))
+    return (each.select("vec_id", "deviation", F.posexplode("values").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error")))
