@@ -102,8 +102,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels is held out to measure the scores."""
     docs = documents(spark, data_dir).select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").filter(_fold(5) != 0)
-    known = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    model = quality.learn_quality(docs.join(known, "doc_id"))
+    model = quality.learn_quality(docs, labels)
     scored = quality.score_quality(docs, model)
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
                          F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))

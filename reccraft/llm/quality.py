@@ -9,7 +9,8 @@ then fitted by dual coordinate descent, and a logistic curve fitted on rows
 that the model has not seen turns its margins into probabilities.
 
 Class frequencies cover every labelled row. The fit uses a sample of at most
-``SAMPLE`` labelled rows. A null text counts as an empty one. Without labels
+``SAMPLE`` labelled rows, and of fewer if these hold over ``SAMPLE_FEATURES``
+features together. A null text counts as an empty one. Without labels
 every score is the middle one; with labels of one class, it is near that class.
 """
 
@@ -25,9 +26,12 @@ from pyspark.sql import functions as F
 
 from reccraft.llm.shared import Shared
 from reccraft.llm.text import words
+from reccraft.session import checkpoint
 
 BINS = 1 << 18
 SAMPLE = 8000
+SAMPLE_FEATURES = 50_000_000
+BROADCAST_ROWS = 2_000_000
 
 _SHIFT = np.uint32(32 - 18)
 _LAGS = (1, 2, 3)
@@ -123,15 +127,17 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.margin(features(text)) + self.offset, -30, 30))))
 
 
-def learn_quality(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
+def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
                   sample: int = SAMPLE) -> QualityModel:
-    """The model for rows with a text and a 0/1 label; null labels don't count.
+    """The model for texts whose ``key`` has a 0/1 label in ``labels``; null
+    labels don't count, and of several for one key the lowest does.
 
     What reaches the driver is bounded by ``BINS`` and ``sample``; the sample
     is drawn by a hash of the key, so a rerun draws the same rows.
     """
-    rows = labelled.filter(F.col(label).isNotNull()).select(
-        F.col(key).alias("key"), F.col(text).alias("text"), (F.col(label) > 0).alias("good"))
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    known = checkpoint(labels.filter(F.col(label).isNotNull()).groupBy(F.col(key).alias("key")).agg((F.min(label) > 0).alias("good")))
+    rows = texts.join(F.broadcast(known) if known.count() <= BROADCAST_ROWS else known, "key")
     counts = (rows.select("text", "good").mapInPandas(_count_classes, "feature long, bad long, good long")
               .groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toPandas())
     seen = np.ones((2, _SIZE))
@@ -143,13 +149,18 @@ def learn_quality(labelled: DataFrame, key: str = "doc_id", text: str = "text",
     def found(texts: pd.Series) -> pd.Series:
         return pd.Series([features(t) for t in texts], dtype=object)
 
-    drawn = (rows.orderBy(F.xxhash64("key"), "key").limit(sample)
-             .select(found("text").alias("found"), "good"))
+    drawn = texts.join(F.broadcast(known.orderBy(F.xxhash64("key"), "key").limit(sample)), "key").select(
+        "key", found("text").alias("found"), "good")
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        given = [np.asarray(x, np.int64) for part in parts for x in part["found"]]
-        good = np.array([x for part in parts for x in part["good"]], bool)
+        given, good, held = [], [], 0
+        for batch in batches:
+            for row, label in zip(batch["found"], batch["good"]):
+                if held <= SAMPLE_FEATURES:
+                    given.append(np.asarray(row, np.int32))
+                    good.append(label)
+                    held += len(row)
+        good = np.array(good, bool)
         if good.all() or not good.any():
             offset = float(np.log((good.sum() + 1) / ((~good).sum() + 1)))
             yield pd.DataFrame({"weights": [[]], "bias": [0.0], "slope": [1.0], "offset": [offset]})
@@ -164,7 +175,7 @@ def learn_quality(labelled: DataFrame, key: str = "doc_id", text: str = "text",
         yield pd.DataFrame({"weights": [weights], "bias": [bias], "slope": [slope], "offset": [offset]})
 
     # One task fits the model: the sample is bounded, whatever the corpus.
-    model = drawn.coalesce(1).mapInPandas(fit, "weights array<double>, bias double, slope double, offset double").first()
+    model = drawn.repartition(1).sortWithinPartitions(F.xxhash64("key"), "key").select("found", "good").mapInPandas(fit, "weights array<double>, bias double, slope double, offset double").first()
     weights = np.array(model["weights"] if model and model["weights"] else np.zeros(_SIZE))
     if model is None:
         return QualityModel(ratios, weights, 0.0, 1.0, 0.0)
