@@ -135,7 +135,8 @@ def merge_fingerprints(parts: DataFrame, key: str, column: str, size: int = SKET
 
 def with_next(docs: DataFrame, key: str, column: str, name: str) -> DataFrame:
     """Add ``name``: the ``column`` of the next row by descending numeric ``key``;
-    after the last row comes the first. Null keys come last.
+    after the last row comes the first. Null keys come last; rows with equal
+    keys go by ``column``.
 
     The rows are dealt to ranges of the key, so that each task looks only at
     its own range; the first row of a range is also sent to the range before
@@ -144,10 +145,14 @@ def with_next(docs: DataFrame, key: str, column: str, name: str) -> DataFrame:
     """
     spark = docs.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = docs.approxQuantile(key, [i / ranges for i in range(1, ranges)], 0.1 / ranges)
-    splits = [-math.inf, *sorted(set(edges)), math.inf]
-    placed = Bucketizer(splits=splits, inputCol="_key", outputCol="_range", handleInvalid="keep").transform(
-        docs.withColumn("_key", F.col(key).cast("double"))).drop("_key")
+    shares = [i / ranges for i in range(1, ranges)]
+    edges = sorted(set(docs.approxQuantile(key, shares, 0.1 / ranges))) if shares else []
+    placed = docs.withColumn("_key", F.col(key).cast("double"))
+    if edges:
+        placed = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="_key", outputCol="_range", handleInvalid="keep").transform(placed)
+    else:
+        placed = placed.withColumn("_range", F.lit(0.0))
+    placed = placed.withColumn("_range", F.when(F.col(key).isNull(), -1.0).otherwise(F.col("_range"))).drop("_key")
     heads = placed.select("_range", key).groupBy("_range").agg(F.max(key).alias("head")).collect()
     heads.sort(key=lambda r: (r["head"] is None, -r["_range"]))
     if not heads:
@@ -160,6 +165,6 @@ def with_next(docs: DataFrame, key: str, column: str, name: str) -> DataFrame:
     # One row for each range: small enough to broadcast at any input size.
     slots = F.when(F.col(key).eqNullSafe(F.col("_head")), F.array(own, guest)).otherwise(F.array(own))
     dealt = placed.join(F.broadcast(guests), "_range").withColumn("_slot", F.explode(slots))
-    order = Window.partitionBy("_slot.at").orderBy("_slot.guest", F.col(key).desc_nulls_last())
+    order = Window.partitionBy("_slot.at").orderBy("_slot.guest", F.col(key).desc_nulls_last(), column)
     return (dealt.withColumn(name, F.lead(column).over(order)).filter(~F.col("_slot.guest"))
             .drop("_range", "_head", "_before", "_slot"))
