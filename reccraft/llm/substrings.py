@@ -34,7 +34,7 @@ PERIOD = 13
 COVER = (0, 1, 3, 9)
 
 _PACKED = "bucket int, hashes binary, keys binary, places binary, settled binary"
-_MARKS = "key long, places binary"
+_MARKS = "bucket int, keys binary, places binary"
 
 
 def _pack(hashes: np.ndarray, keys: np.ndarray, places: np.ndarray, buckets: int,
@@ -79,8 +79,9 @@ def _packed(found: Callable[[pd.DataFrame], Iterator[tuple]], buckets: int, earl
     return pack
 
 
-def _repeats(earliest_only: bool):
-    """Of a bucket's entries, those whose hash occurs again (or did before), by key."""
+def _repeats(buckets: int, earliest_only: bool):
+    """Of a bucket's entries, those whose hash occurs again (or did before),
+    packed by the bucket of their key."""
     def mark(packed: pd.DataFrame) -> pd.DataFrame:
         def joined(column: str, kind) -> np.ndarray:
             return np.concatenate([np.frombuffer(x, kind) for x in packed[column]])
@@ -98,17 +99,32 @@ def _repeats(earliest_only: bool):
         if not earliest_only:
             marked |= (np.bincount(run, later, len(begin)) > 0)[run]
         keys, places = keys[marked], places[marked]
+        bucket = (keys.view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        keys, places = keys[order], places[order]
+        numbers, starts = np.unique(bucket[order], return_index=True)
+        ends = np.r_[starts[1:], len(keys)]
+        return pd.DataFrame({"bucket": numbers, "keys": [keys[a:b].tobytes() for a, b in zip(starts, ends)],
+                             "places": [places[a:b].tobytes() for a, b in zip(starts, ends)]})
+
+    return mark
+
+
+def _by_key(marks: DataFrame) -> DataFrame:
+    """(key, places): each document's marks in one row."""
+    def merge(packed: pd.DataFrame) -> pd.DataFrame:
+        keys = np.concatenate([np.frombuffer(x, np.int64) for x in packed["keys"]])
+        places = np.concatenate([np.frombuffer(x, np.int32) for x in packed["places"]])
         order = np.lexsort((places, keys))
         keys, places = keys[order], places[order]
         owners, starts = np.unique(keys, return_index=True)
         return pd.DataFrame({"key": owners, "places": [x.tobytes() for x in np.split(places, starts[1:])][:len(owners)]})
 
-    return mark
+    return marks.groupBy("bucket").applyInPandas(merge, "key long, places binary")
 
 
-def _places(parts) -> np.ndarray:
-    return np.unique(np.concatenate([np.frombuffer(p, np.int32) for p in parts])) if parts is not None and len(parts) \
-        else np.empty(0, np.int32)
+def _places(packed: bytes | None) -> np.ndarray:
+    return np.unique(np.frombuffer(packed or b"", np.int32))
 
 
 def _anchors(window: int) -> Callable[[pd.DataFrame], Iterator[tuple]]:
@@ -127,11 +143,11 @@ def _anchors(window: int) -> Callable[[pd.DataFrame], Iterator[tuple]]:
 
 def _windows(window: int) -> Callable[[pd.DataFrame], Iterator[tuple]]:
     def found(batch: pd.DataFrame) -> Iterator[tuple]:
-        for key, text, parts in zip(batch["key"], batch["text"], batch["parts"]):
+        for key, text, places in zip(batch["key"], batch["text"], batch["places"]):
             hashes = run_hashes(word_hashes(words(text)), window)
             # An anchor lies in the windows that start up to PERIOD - 1 words before it.
             near = np.zeros(len(hashes) + PERIOD, np.int32)
-            at = _places(parts)
+            at = _places(places)
             np.add.at(near, np.minimum(np.maximum(at - PERIOD + 1, 0), len(hashes)), 1)
             np.add.at(near, np.minimum(at + 1, len(hashes)), -1)
             starts = np.flatnonzero(np.cumsum(near)[:len(hashes)])
@@ -167,17 +183,17 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     keyed = texts.filter("key IS NOT NULL")
     anchors = keyed.mapInPandas(_packed(_anchors(window), buckets, False), _PACKED)
-    shared = anchors.groupBy("bucket").applyInPandas(_repeats(False), _MARKS)
-    near = keyed.join(shared.groupBy("key").agg(F.collect_list("places").alias("parts")), "key")
+    shared = anchors.groupBy("bucket").applyInPandas(_repeats(buckets, False), _MARKS)
+    near = keyed.join(_by_key(shared), "key")
     windows = near.mapInPandas(_packed(_windows(window), buckets, True), _PACKED)
-    repeats = windows.groupBy("bucket").applyInPandas(_repeats(True), _MARKS)
+    repeats = windows.groupBy("bucket").applyInPandas(_repeats(buckets, True), _MARKS)
 
     @F.pandas_udf("n_words long, n_removed long, kept string")
-    def without(whole: pd.Series, parts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([kept_words(t, _places(p), window) for t, p in zip(whole, parts)],
+    def without(whole: pd.Series, places: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([kept_words(t, _places(p), window) for t, p in zip(whole, places)],
                             columns=["n_words", "n_removed", "kept"])
 
     # Both joins deal out the same rows by key, so Spark shuffles the texts once.
-    judged = keyed.join(repeats.groupBy("key").agg(F.collect_list("places").alias("parts")), "key", "left")
-    judged = judged.unionAll(texts.filter("key IS NULL").withColumn("parts", F.lit(None).cast("array<binary>")))
-    return judged.select(F.col("key").alias(key), without("text", "parts").alias("result")).select(key, "result.*")
+    judged = keyed.join(_by_key(repeats), "key", "left")
+    judged = judged.unionAll(texts.filter("key IS NULL").withColumn("places", F.lit(None).cast("binary")))
+    return judged.select(F.col("key").alias(key), without("text", "places").alias("result")).select(key, "result.*")
