@@ -6,8 +6,8 @@ by a random orthogonal matrix, after which any first columns are a fair sample
 of a distance. The scan goes through the columns in blocks. After each one it
 drops the candidates whose distance so far, scaled up to all columns, is too
 large to end below the query's threshold, by a test whose error shrinks with
-the columns seen. The threshold comes from a sample that every query is
-compared with in full.
+the columns seen. The first threshold comes from a sample that every query is
+compared with in full, later ones from the lists scanned so far.
 
 One more coordinate gives all vectors the same length, so that the largest
 inner product is the smallest distance. How many lists to scan is measured:
@@ -168,6 +168,27 @@ def _lists_to_scan(listed: DataFrame, index: Index, trials: pd.DataFrame, count:
     return int(needed[int(np.ceil(recall * len(needed))) - 1]) + 1
 
 
+def _turns(probes: int) -> list[int]:
+    """Where the turns begin in which a query's lists are scanned: each holds
+    four times as many as all before it, whose results narrow its search."""
+    return sorted({0, *(-(-probes // part) for part in (64, 16, 4, 1))})
+
+
+def _in_parts(listed: DataFrame, probing: DataFrame):
+    """Vectors and queries that meet in a list, cut into parts of bounded size."""
+    # One row for each list, from which both sides learn the parts of the other.
+    sizes = (listed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
+             .join(probing.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("turns")), "list"))
+    sizes = F.broadcast(checkpoint(sizes))
+    own_part, own_turn = (F.pmod(F.xxhash64(k), F.col(n)).cast("int") for k, n in (("id", "parts"), ("query", "turns")))
+    held = listed.join(sizes, "list").select("id", "vector", "list", own_part.alias("part"),
+                                             F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn"))
+    sought = probing.join(sizes, "list").select("query", "vector", "least", "list", own_turn.alias("turn"),
+                                                F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    place = ["list", "part", "turn"]
+    return held.groupBy(*place).cogroup(sought.groupBy(*place))
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20, key: str = "vec_id",
                        vector: str = "embedding", recall: float = RECALL) -> DataFrame:
     """(query_id, rank, id, score): for every row that ``is_query`` holds for,
@@ -216,18 +237,6 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20, ke
 
     routed = checkpoint(queries.mapInPandas(
         route, "query long, vector array<double>, lists array<int>, seed_ids array<long>, seed_scores array<double>"))
-    probing = routed.select("query", "vector", F.explode("lists").alias("list"),
-                            F.when(F.size("seed_scores") > count, F.array_min("seed_scores")).alias("least"))
-
-    # One row for each list, from which both sides learn the parts of the other.
-    sizes = (listed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
-             .join(probing.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("turns")), "list"))
-    sizes = F.broadcast(checkpoint(sizes))
-    own_part, own_turn = (F.pmod(F.xxhash64(k), F.col(n)).cast("int") for k, n in (("id", "parts"), ("query", "turns")))
-    held = listed.join(sizes, "list").select("id", "vector", "list", own_part.alias("part"),
-                                             F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn"))
-    sought = probing.join(sizes, "list").select("query", "vector", "least", "list", own_turn.alias("turn"),
-                                                F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
 
     def search(candidates: pd.DataFrame, given: pd.DataFrame) -> pd.DataFrame:
         if candidates.empty or given.empty:
@@ -242,13 +251,17 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20, ke
         best = _best(query, ids[at], score, count + 1)
         return pd.DataFrame({"query": given["query"].to_numpy()[query[best]], "id": ids[at][best], "score": score[best]})
 
-    place = ["list", "part", "turn"]
-    found = held.groupBy(*place).cogroup(sought.groupBy(*place)).applyInPandas(search, _FOUND)
-    seeds = routed.select("query", F.explode(F.arrays_zip("seed_ids", "seed_scores")).alias("s")).select(
-        "query", F.col("s.seed_ids").alias("id"), F.col("s.seed_scores").alias("score"))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
-    ranked = (found.unionAll(seeds).groupBy("query", "id").agg(F.max("score").alias("score"))
-              .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= count + 1))
+    ranked = routed.select("query", F.explode(F.arrays_zip("seed_ids", "seed_scores")).alias("s")).select(
+        "query", F.col("s.seed_ids").alias("id"), F.col("s.seed_scores").alias("score"))
+    for begin, end in zip(_turns(probes), _turns(probes)[1:]):
+        worst = ranked.groupBy("query").agg(F.when(F.count(F.lit(1)) > count, F.min("score")).alias("least"))
+        probing = routed.join(worst, "query", "left").select(
+            "query", "vector", F.explode(F.slice("lists", begin + 1, end - begin)).alias("list"), "least")
+        found = _in_parts(listed, probing).applyInPandas(search, _FOUND)
+        ranked = checkpoint(found.unionAll(ranked).groupBy("query", "id").agg(F.max("score").alias("score"))
+                            .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= count + 1)
+                            .select("query", "id", "score"))
     # Back from distinct vectors to rows.
     each = ranked.join(distinct.select("id", "ids"), "id").select("query", "score", F.explode("ids").alias("id"))
     near = (each.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= count + 1).groupBy("query")
