@@ -61,6 +61,14 @@ def ratings_from_events(events: DataFrame, combine: str = "max", check_ids: bool
                                                        F.count("*").alias("n_events"))
 
 
+def interactions(events: DataFrame) -> DataFrame:
+    """How many distinct events each (user_id, item_id) has, as ``rating``,
+    whatever stars they carry, if any."""
+    ids = events.filter(valid_id(F.col("user_id")) & valid_id(F.col("item_id"))).select("event_id", "user_id", "item_id")
+    return (ids.dropDuplicates(["event_id"]).groupBy("user_id", "item_id")
+            .agg(F.count("*").cast("double").alias("rating")))
+
+
 def ratings_from_table(df: DataFrame, user: str, item: str, rating: str,
                        combine: str = "max") -> DataFrame:
     """Map any interaction table to ratings, merging repeated pairs by

@@ -21,7 +21,7 @@ from reccraft.plans.log_jobs import ingest_rating_events
 from reccraft.session import new_run_id
 from reccraft.sources import model_store
 from reccraft.sources.model_store import FactorModel
-from reccraft.sources.tables import read_table
+from reccraft.sources.tables import rating_events, read_table
 
 # Grid searched by ``tune_als_grid``: rank (outer) by regularisation (inner).
 TUNE_RANKS = (5, 10, 20)
@@ -40,13 +40,13 @@ def flat_factor_rows(model: FactorModel) -> DataFrame:
 
 
 def _train_and_save(spark: SparkSession, ratings: DataFrame, store: str, rank: int = 10, max_iter: int = 10,
-                    reg: float = 0.1, seed: int = 42) -> FactorModel:
+                    reg: float = 0.1, seed: int = 42, implicit: bool = False) -> FactorModel:
     """Fit ALS under a new model_id, save it and load it back. The run is
     recorded ``failed`` with its start time before the fit begins."""
-    model_id, started = f"als-{new_run_id()}", _dt.datetime.now(_dt.timezone.utc)
+    model_id, started = f"{'implicit' if implicit else 'als'}-{new_run_id()}", _dt.datetime.now(_dt.timezone.utc)
     model_store.record_run(spark, store, {"model_id": model_id, "rank": rank, "max_iter": max_iter,
                                           "reg_param": reg, "seed": seed}, "failed", started)
-    model_store.save_model(als_ops.fit_als(ratings, rank, max_iter, reg, seed, model_id), store, started)
+    model_store.save_model(als_ops.fit_als(ratings, rank, max_iter, reg, seed, model_id, implicit=implicit), store, started)
     return model_store.load_saved_model(spark, store, model_id)
 
 
@@ -63,6 +63,24 @@ def train_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return factor_rows(_train_and_save(spark, ratings, store, rank, max_iter, reg, seed))
 
 
+def train_implicit_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         rank: int = 10, max_iter: int = 10, reg: float = 0.1, seed: int = 42) -> DataFrame:
+    """Fit ALS on interactions instead of stars and save it as ``train_model``
+    does, in a store of its own: its scores are preferences, not ratings.
+
+    Every event counts, with or without a usable rating, so titles that people
+    engage with are placed too. Returns the saved factors.
+    """
+    store = job_dir(spark, "implicit_models", out_dir, data_dir)
+    pairs = materialize(rops.interactions(rating_events(spark, data_dir)))
+    return factor_rows(_train_and_save(spark, pairs, store, rank, max_iter, reg, seed, implicit=True))
+
+
+def fit_als_factors_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Factors of R from a stated start, the same to the last bit in every run."""
+    return factor_rows(als_ops.fit_als_exact(ratings_r(spark, data_dir)))
+
+
 def save_and_reload_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Persist the chosen model to a store, load it back, flatten the copy."""
     model = chosen_model(spark, data_dir)

@@ -197,6 +197,15 @@ acc AS (
   GROUP BY 1, 2)"""
 
 
+# Each pair's last rating by event time.
+LATEST = """
+SELECT user_id, item_id, arg_max(rating, (rated_at, event_id)) AS rating, max(rated_at) AS rated_at,
+       arg_max(event_id, (rated_at, event_id)) AS event_id
+FROM rating_events
+WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rated_at IS NOT NULL
+  AND isfinite(rating) AND rating BETWEEN 1 AND 5
+GROUP BY 1, 2"""
+
 # List quality of ``lists`` (user_id, item_id, rank) against the test split.
 RANKING = """rel AS (SELECT user_id, item_id FROM test WHERE rating >= 4),
 nrel AS (SELECT user_id, count(*) AS n FROM rel GROUP BY 1),
@@ -240,13 +249,7 @@ SELECT user_id, item_id, avg(rating) AS rating, count(*) AS n_events
 FROM (SELECT DISTINCT ON (event_id) * FROM rating_events)
 WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND isfinite(rating) AND rating BETWEEN 1 AND 5
 GROUP BY 1, 2""",
-    "latest_rating_per_pair": """
-SELECT user_id, item_id, arg_max(rating, (rated_at, event_id)) AS rating, max(rated_at) AS rated_at,
-       arg_max(event_id, (rated_at, event_id)) AS event_id
-FROM rating_events
-WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rated_at IS NOT NULL
-  AND isfinite(rating) AND rating BETWEEN 1 AND 5
-GROUP BY 1, 2""",
+    "latest_rating_per_pair": LATEST,
     "validate_ratings": """
 WITH d AS (SELECT DISTINCT ON (event_id) event_id, user_id, item_id, rating FROM rating_events),
 c AS (SELECT *, count(*) OVER (PARTITION BY user_id, item_id) AS n FROM d)
@@ -405,6 +408,7 @@ SELECT coalesce(up.user_id, acc.user_id) AS user_id, coalesce(up.item_id, acc.it
        coalesce(up.rating, acc.rating) AS rating,
        CASE WHEN up.user_id IS NOT NULL THEN 'event' ELSE 'file' END AS source, up.updated_at
 FROM acc FULL OUTER JOIN up ON acc.user_id = up.user_id AND acc.item_id = up.item_id""",
+    "stream_latest_rating_per_pair": LATEST,
     "stream_ratings_ingest": f"WITH {R} SELECT * FROM r",
     "stream_item_rating_stats": """
 SELECT item_id, count(*) AS n_events, count(DISTINCT user_id) AS n_users, avg(rating) AS mean_rating,

@@ -16,7 +16,7 @@ at any point resumes without losing or counting anything twice.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from reccraft.functions import valid_rating
 from reccraft.operators import ratings as rops
 from reccraft.operators.stats import utc_date
-from reccraft.session import new_run_id, output_dir
-from reccraft.sources import schemas
+from reccraft.session import checkpoint, new_run_id, output_dir
+from reccraft.sources import model_store, schemas
+from reccraft.sources.model_store import FactorModel
 from reccraft.streaming.sinks import MergeSink, MisraGriesSink, latest_state
+from reccraft.streaming.user_lists import UserListsSink
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -85,6 +87,18 @@ def ratings_sink(paths: StreamPaths) -> MergeSink:
                      lambda b: b.groupBy("user_id", "item_id").agg(F.max("rating").alias("rating")))
 
 
+def latest_sink(paths: StreamPaths) -> MergeSink:
+    """Each pair's last rating by event time, ties to the higher event id. The
+    greatest of all is the same in any order and however often an event comes."""
+    return MergeSink(paths.table, ["user_id", "item_id"], {"latest": "max"},
+                     lambda b: b.groupBy("user_id", "item_id").agg(
+                         F.max(F.struct("rated_at", "event_id", "rating")).alias("latest")))
+
+
+def user_lists_sink(paths: StreamPaths, model: FactorModel) -> UserListsSink:
+    return UserListsSink(ratings_sink(StreamPaths(paths.checkpoint, f"{paths.table}/ratings")), f"{paths.table}/lists", model)
+
+
 def item_user_sink(paths: StreamPaths) -> MergeSink:
     """Per (item, user): events, rating sum and latest rated_at; per-item
     counts, distinct users and means follow exactly from these."""
@@ -112,6 +126,19 @@ def ratings_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return state.select("user_id", "item_id", "rating")
 
 
+def latest_ratings_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    state = latest_sink(paths).read(spark)
+    if state is None:
+        return spark.createDataFrame(
+            [], "user_id bigint, item_id bigint, rating double, rated_at timestamp, event_id bigint")
+    return state.select("user_id", "item_id", "latest.rating", "latest.rated_at", "latest.event_id")
+
+
+def user_lists_table(spark: SparkSession, paths: StreamPaths, model: FactorModel) -> DataFrame:
+    lists = user_lists_sink(paths, model).read(spark)
+    return spark.createDataFrame([], "user_id bigint, item_id bigint, score double, rank int") if lists is None else lists
+
+
 def item_stats_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     state = item_user_sink(paths).read(spark)
     if state is None:
@@ -153,6 +180,18 @@ def start_ratings_ingest(spark: SparkSession, source_dir: str, paths: StreamPath
                 "ratings_ingest", **kw)
 
 
+def start_latest_ratings(spark: SparkSession, source_dir: str, paths: StreamPaths, **kw):
+    events = _valid_item_user(_source(spark, source_dir, kw)).filter(F.col("rated_at").isNotNull())
+    return _run(events.select("user_id", "item_id", "rating", "rated_at", "event_id"), latest_sink(paths), paths,
+                "latest_ratings", **kw)
+
+
+def start_user_lists(spark: SparkSession, source_dir: str, paths: StreamPaths, model: FactorModel, **kw):
+    """``model``'s item vectors should be stored or checkpointed: every batch reads them."""
+    events = _source(spark, source_dir, kw).filter(rops.valid_event())
+    return _run(events.select("user_id", "item_id", "rating"), user_lists_sink(paths, model), paths, "user_lists", **kw)
+
+
 def start_item_stats(spark: SparkSession, source_dir: str, paths: StreamPaths, **kw):
     events = distinct_stream(_valid_item_user(_source(spark, source_dir, kw)))
     return _run(events.select("item_id", "user_id", "rating", "rated_at"), item_user_sink(paths), paths,
@@ -189,6 +228,23 @@ def stream_ratings_ingest(spark: SparkSession, data_dir: str, out_dir: str | Non
     return ratings_table(spark, paths)
 
 
+def stream_latest_rating_per_pair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each user's current rating of each title, late events included."""
+    paths = _paths(spark, "stream_latest_rating_per_pair", out_dir)
+    _finish(start_latest_ratings(spark, data_dir, paths))
+    return latest_ratings_table(spark, paths)
+
+
+def stream_user_lists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ten unseen titles for every user with ratings, refitted as they arrive
+    against the titles of the chosen model."""
+    paths = _paths(spark, "stream_user_lists", out_dir)
+    model = model_store.load_model(spark, data_dir)
+    model = replace(model, items=checkpoint(model.items))
+    _finish(start_user_lists(spark, data_dir, paths, model))
+    return user_lists_table(spark, paths, model)
+
+
 def stream_item_rating_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running per-title statistics; returns the final values."""
     paths = _paths(spark, "stream_item_rating_stats", out_dir)

@@ -61,6 +61,10 @@ class MergeSink:
         fns = {"sum": F.sum, "max": F.max}
         return df.groupBy(*self.keys).agg(*[fns[how](col).alias(col) for col, how in self.merges.items()])
 
+    def delta(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """What one batch brought, as written."""
+        return spark.read.parquet(f"{self.root}/delta/batch={batch_id:020d}")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         part = self.prepare(batch)
         part.write.mode("overwrite").parquet(f"{self.root}/delta/batch={batch_id:020d}")

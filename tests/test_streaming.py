@@ -8,16 +8,21 @@ that batch again with the same id.
 
 from __future__ import annotations
 
+import dataclasses
 import glob
 import os
 import tempfile
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from reccraft.plans import reference_sql
+from reccraft.session import checkpoint
+from reccraft.sources import model_store
 from reccraft.streaming import jobs
 from reccraft.streaming.sinks import MergeSink
 from tests.compare import assert_same_rows, duckdb_frame
@@ -26,8 +31,8 @@ from tests.conftest import data_dir
 FOLDER = "sf0.01"
 
 
-def _slices(spark, n=4):
-    table = pq.read_table(os.path.join(data_dir(FOLDER), "rating_events.parquet")).sort_by("event_id")
+def _slices(spark, n=4, folder=FOLDER):
+    table = pq.read_table(os.path.join(data_dir(folder), "rating_events.parquet")).sort_by("event_id")
     size = -(-table.num_rows // n)
     parts = [pa.concat_tables([table.slice(i * size, size), table.slice((i + 1) * size, 40)]) for i in range(n)]
     return parts[::-1]
@@ -44,6 +49,7 @@ def _complete(query):
 
 
 STARTERS = {
+    "stream_latest_rating_per_pair": (jobs.start_latest_ratings, jobs.latest_ratings_table),
     "stream_ratings_ingest": (jobs.start_ratings_ingest, jobs.ratings_table),
     "stream_item_rating_stats": (jobs.start_item_stats, jobs.item_stats_table),
     "stream_daily_rating_counts": (jobs.start_daily_counts, jobs.daily_counts_table),
@@ -86,6 +92,35 @@ def test_folder_of_part_files(spark, scratch_dir, name):
     assert_same_rows(in_parts, job(spark, data_dir(FOLDER), f"{scratch_dir}/b").toPandas())
 
 
+def test_user_lists_after_a_stop_equal_one_pass(spark, scratch_dir):
+    """Files land newest first with repeats, and the stream stops in between;
+    the lists are those of a fit to the whole log at once."""
+    model = model_store.load_model(spark, data_dir("sf0.001"))
+    model = dataclasses.replace(model, items=checkpoint(model.items))
+    source, paths = f"{scratch_dir}/log", jobs.StreamPaths.under(f"{scratch_dir}/out")
+    os.makedirs(source)
+    parts = _slices(spark, folder="sf0.001")
+    for several in (parts[:2], parts[2:]):
+        for part in several:
+            _write(part, source, len(os.listdir(source)))
+        _complete(jobs.start_user_lists(spark, source, paths, model, max_files_per_trigger=1))
+    got = jobs.user_lists_table(spark, paths, model).toPandas()
+
+    r = duckdb_frame(data_dir("sf0.001"), f"WITH {reference_sql.R} SELECT * FROM r")
+    items = {row.id: np.array(row.features) for row in model.items.collect()}
+    ids = np.array(sorted(items))
+    vectors, expected = np.stack([items[i] for i in ids]), []
+    for user, rated in r.groupby("user_id"):
+        known = rated[rated.item_id.isin(items)]
+        if len(known):
+            y = np.stack([items[i] for i in known.item_id])
+            x = np.linalg.solve(y.T @ y + 0.1 * len(y) * np.eye(10), y.T @ known.rating.to_numpy())
+            scores = np.floor(vectors @ x * 1e6 + 0.5) / 1e6
+            best = [i for i in np.lexsort((ids, -scores)) if ids[i] not in set(rated.item_id)][:10]
+            expected += [(user, ids[i], scores[i], rank + 1) for rank, i in enumerate(best)]
+    assert_same_rows(got, pd.DataFrame(expected, columns=got.columns), tol=2e-6)
+
+
 def test_top_items_within_bounds(spark):
     source = tempfile.mkdtemp(prefix="stream-src-")
     paths = jobs.StreamPaths.under(tempfile.mkdtemp(prefix="stream-out-"))
