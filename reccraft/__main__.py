@@ -13,11 +13,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from reccraft.plans import file_jobs, list_jobs, log_jobs, model_jobs, standin_jobs
+from reccraft.plans import file_jobs, list_jobs, log_jobs, model_jobs, privacy_jobs, quality_jobs, standin_jobs
 from reccraft.session import build_session
 from reccraft.streaming import jobs as stream_jobs
 
-MODULES = (log_jobs, file_jobs, model_jobs, list_jobs, standin_jobs, stream_jobs)
+MODULES = (log_jobs, file_jobs, model_jobs, quality_jobs, list_jobs, privacy_jobs, standin_jobs, stream_jobs)
 
 
 def named_jobs() -> dict:

@@ -35,9 +35,12 @@ def error_summary(predictions: DataFrame, label: str = "rating",
     return m.select("rmse", "mae", "n_scored")
 
 
-def ranking_metrics(recs: DataFrame, test: DataFrame, k: int = 10,
-                    relevant_at: float = 4.0) -> DataFrame:
-    """Mean precision, recall, average precision and NDCG at ``k``.
+MEASURES = ("precision_at_k", "recall_at_k", "map_at_k", "ndcg_at_k")
+
+
+def user_ranking_metrics(recs: DataFrame, test: DataFrame, k: int = 10,
+                         relevant_at: float = 4.0) -> DataFrame:
+    """Each user's precision, recall, average precision and NDCG at ``k``.
 
     ``recs``: ``user_id, item_id, rank``. Relevant items are test pairs rated
     at least ``relevant_at``. Users are those with a relevant item; a user
@@ -60,12 +63,16 @@ def ranking_metrics(recs: DataFrame, test: DataFrame, k: int = 10,
     m = F.least(F.col("n_rel"), F.lit(k))
     idcg = F.aggregate(F.sequence(F.lit(1), m.cast("int")), F.lit(0.0),
                        lambda acc, r: acc + F.lit(1.0) / F.log2(r + 1))
-    per = u.select(
-        (F.col("hits") / F.lit(float(k))).alias("p"),
-        (F.col("hits") / F.col("n_rel")).alias("r"),
-        (F.col("ap_sum") / m).alias("ap"),
-        (F.col("dcg") / idcg).alias("ndcg"))
-    return per.groupBy().agg(
-        F.count("*").alias("n_users"),
-        F.avg("p").alias("precision_at_k"), F.avg("r").alias("recall_at_k"),
-        F.avg("ap").alias("map_at_k"), F.avg("ndcg").alias("ndcg_at_k"))
+    return u.select(
+        "user_id",
+        (F.col("hits") / F.lit(float(k))).alias("precision_at_k"),
+        (F.col("hits") / F.col("n_rel")).alias("recall_at_k"),
+        (F.col("ap_sum") / m).alias("map_at_k"),
+        (F.col("dcg") / idcg).alias("ndcg_at_k"))
+
+
+def ranking_metrics(recs: DataFrame, test: DataFrame, k: int = 10,
+                    relevant_at: float = 4.0) -> DataFrame:
+    """The means of ``user_ranking_metrics`` over all users, and their number."""
+    per = user_ranking_metrics(recs, test, k, relevant_at)
+    return per.groupBy().agg(F.count("*").alias("n_users"), *(F.avg(m).alias(m) for m in MEASURES))

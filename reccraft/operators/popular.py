@@ -38,13 +38,17 @@ def popular_items(ratings: DataFrame, k: int = 10, by: str = "count", min_count:
     return _ranked_top(scored, k)
 
 
+def clean_genres(genres: F.Column) -> F.Column:
+    """Genres trimmed, lower-cased and sorted, each once; null and blank
+    entries dropped. Null for a null list."""
+    return F.array_sort(F.array_distinct(F.filter(
+        F.transform(genres, lambda g: F.lower(F.regexp_replace(g, _ASCII_SPACE_EDGES, ""))),
+        lambda g: g.isNotNull() & (g != ""))))
+
+
 def item_genres(movies: DataFrame) -> DataFrame:
-    """``item_id, genre``: each title's genres trimmed, lower-cased, counted
-    once; null, empty and blank entries dropped."""
-    cleaned = F.array_distinct(F.filter(
-        F.transform("genres", lambda g: F.lower(F.regexp_replace(g, _ASCII_SPACE_EDGES, ""))),
-        lambda g: g.isNotNull() & (g != "")))
-    return movies.select("item_id", F.explode(cleaned).alias("genre"))
+    """``item_id, genre``: one row per genre of a title."""
+    return movies.select("item_id", F.explode(clean_genres(F.col("genres"))).alias("genre"))
 
 
 def popular_by_genre(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:

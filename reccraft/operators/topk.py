@@ -57,7 +57,7 @@ def _blocks(vectors: DataFrame, prefix: str, with_norm: bool) -> DataFrame:
     return b.select(*out)
 
 
-def _select_top(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def select_top(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per row, the ``k`` best finite scores; ties go to the lower column.
 
     Returns (row, column, rank) arrays ordered by row then rank.
@@ -119,7 +119,7 @@ def _kernel(k: int, cosine: bool, exclude_same_id: bool, has_exclusions: bool):
                         sc = self_cols[start:end]
                         hit = np.nonzero(sc >= 0)[0]
                         scores[hit, sc[hit]] = -np.inf
-                    r, col, rank = _select_top(scores, k)
+                    r, col, rank = select_top(scores, k)
                     if r.size:
                         yield pd.DataFrame({"query_id": q_ids[start + r], "candidate_id": c_ids[col],
                                             "score": scores[r, col], "rank": rank.astype(np.int32)})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reccraft.functions import norm
 from reccraft.operators import export as xops
 from reccraft.operators.approx import ivf_top_k
+from reccraft.operators.graph_walk import walk_lists
 from reccraft.operators import popular as pops
 from reccraft.operators import recommend as recs
 from reccraft.operators import similarity as sims
@@ -83,6 +84,25 @@ def similar_items_by_ratings_capped(spark: SparkSession, data_dir: str, max_per_
     return sims.similar_by_ratings(ratings_r(spark, data_dir), K, max_per_user=max_per_user)
 
 
+def neighbors_for_unknown_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten known titles for each title the chosen model cannot place, such as
+    a new one: those with the most alike genres, more rated ones first."""
+    titles = tables.movies(spark, data_dir).select(F.col("item_id").alias("id"), pops.clean_genres(F.col("genres")).alias("tags"))
+    known = chosen_model(spark, data_dir).items.select("id")
+    rated = ratings_r(spark, data_dir).groupBy(F.col("item_id").alias("id")).agg(F.count("*").alias("n"))
+    placed = (titles.join(known, "id", "left_semi").join(rated, "id", "left")
+              .select("id", "tags", F.coalesce("n", F.lit(0)).alias("weight")))
+    return sims.similar_by_sets(titles.join(known, "id", "left_anti"), placed, K)
+
+
+def graph_walk_user_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unseen titles for each user with ratings but without a vector in the
+    chosen model, from random walks over who rated what."""
+    r = materialize(ratings_r(spark, data_dir))
+    known = chosen_model(spark, data_dir).users.select(F.col("id").alias("user_id"))
+    return walk_lists(r, r.select("user_id").distinct().join(known, "user_id", "left_anti"), K)
+
+
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the catalog reached by the users' lists and the most listed title."""
     lists = materialize(recommend_for_users(spark, data_dir))
@@ -97,14 +117,34 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_lists", (-top.getField("neg")).alias("top_item"), top.getField("n").alias("top_item_lists"))
 
 
-def approx_similar_items(spark: SparkSession, data_dir: str, probe_fraction: float = 0.1) -> DataFrame:
-    """Each title's ten nearest titles by factor cosine from an IVF index."""
-    items = chosen_model(spark, data_dir).items.filter(norm(F.col("features")) > 0)
-    top = ivf_top_k(items, items, K, exclude_same_id=True, cosine=True, probe_fraction=probe_fraction)
+def _approx_neighbors(factors: DataFrame, probe_fraction: float) -> DataFrame:
+    factors = factors.filter(norm(F.col("features")) > 0)
+    top = ivf_top_k(factors, factors, K, exclude_same_id=True, cosine=True, probe_fraction=probe_fraction)
     return top.select(F.col("query_id").alias("id"), F.col("candidate_id").alias("neighbor_id"),
                       F.col("score").alias("similarity"), "rank")
 
 
+def approx_similar_items(spark: SparkSession, data_dir: str, probe_fraction: float = 0.1) -> DataFrame:
+    """Each title's ten nearest titles by factor cosine from an IVF index."""
+    return _approx_neighbors(chosen_model(spark, data_dir).items, probe_fraction)
+
+
+def approx_similar_users(spark: SparkSession, data_dir: str, probe_fraction: float = 0.1) -> DataFrame:
+    """Each user's ten nearest users by factor cosine from an IVF index, for
+    look-alike audiences in member bases too large to compare all pairs."""
+    return _approx_neighbors(chosen_model(spark, data_dir).users, probe_fraction)
+
+
+def approx_recommend_for_items(spark: SparkSession, data_dir: str, probe_fraction: float = 0.1) -> DataFrame:
+    """Ten likely users per title, who have not rated it, from an IVF index
+    over the user vectors."""
+    model = chosen_model(spark, data_dir)
+    seen = ratings_r(spark, data_dir).select(F.col("item_id").alias("query_id"),
+                                             F.col("user_id").alias("candidate_id"))
+    top = ivf_top_k(model.items, model.users, K, exclude=seen, probe_fraction=probe_fraction)
+    return top.select(F.col("query_id").alias("item_id"), F.col("candidate_id").alias("user_id"), "score", "rank")
+
+
 def approx_user_recommendations(spark: SparkSession, data_dir: str, probe_fraction: float = 0.1) -> DataFrame:
     """Ten unseen titles per user from an IVF index over the item vectors."""
     model = chosen_model(spark, data_dir)

@@ -358,6 +358,25 @@ rc AS (SELECT user_id, item_id, rating FROM r
 {_rating_cosine('rc')}""",
     "rating_neighbors_export": f"""WITH {R}, nb AS (WITH {_rating_cosine('r')})
 {_kv('item', 'nb', 'id', 'neighbor_id')}""",
+    "purge_deleted_accounts": f"""WITH {LINES},
+a AS (
+  SELECT 'rating_events' AS source, user_id FROM rating_events
+  UNION ALL SELECT 'user_factors', id FROM user_factors
+  UNION ALL SELECT 'rating_lines', user_id FROM pp WHERE parsed)
+SELECT source, user_id, count(*) AS n_rows FROM a
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM members) GROUP BY 1, 2""",
+    "neighbors_for_unknown_titles": f"""WITH {R}, {MODEL},
+g AS (SELECT item_id, list_sort(list_distinct(list_filter(list_transform(genres, lambda x:
+        lower(regexp_replace(x, '^[ \\t\\n\\r\\f\\x0b]+|[ \\t\\n\\r\\f\\x0b]+$', '', 'g'))), lambda x: x <> ''))) AS g FROM movies),
+c AS (SELECT item_id, count(*) AS n FROM r GROUP BY item_id),
+p AS (
+  SELECT a.item_id AS id, b.item_id AS neighbor_id, coalesce(c.n, 0) AS n,
+         {_round('len(list_intersect(a.g, b.g)) / len(list_distinct(list_concat(a.g, b.g)))')} AS similarity
+  FROM g a JOIN g b ON list_has_any(a.g, b.g) LEFT JOIN c ON c.item_id = b.item_id
+  WHERE a.item_id NOT IN (SELECT id FROM itf) AND b.item_id IN (SELECT id FROM itf))
+SELECT id, neighbor_id, similarity, rank FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY id ORDER BY similarity DESC, n DESC, neighbor_id) AS INTEGER) AS rank FROM p)
+WHERE rank <= 10""",
     "customer_part_ratings": f"WITH {STANDIN} SELECT * FROM sr",
     "rating_text_roundtrip": f"WITH {STANDIN} SELECT * FROM sr",
     "customer_part_similar_parts": f"WITH {STANDIN}, {_rating_cosine('sr')}",

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from reccraft.session import new_run_id
 
 _PREFIX = "version="
+_IN_USE = "name string, path string"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -54,7 +55,7 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
     return path
 
 
-def read_latest(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame | None:
+def read_latest(spark: SparkSession, root: str, schema: StructType | str | None = None) -> DataFrame | None:
     """The newest committed version of the table at ``root``, or None."""
     versions = committed_versions(spark, root)
     if not versions:
@@ -70,3 +71,23 @@ def replace_table(df: DataFrame, root: str, partition_by: list[str] | None = Non
     path = write_version(df, root, partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by \
         else df.sparkSession.read.parquet(path)
+
+
+def switch_tables(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write new versions of several tables and put them into use together.
+
+    Readers (``read_tables``) follow one record that names a version of each
+    table. It is written last, so a job that stops between two tables leaves
+    all the old ones in use.
+    """
+    written = [(name, write_version(df, f"{root.rstrip('/')}/{name}")) for name, df in tables.items()]
+    spark = next(iter(tables.values())).sparkSession
+    write_version(spark.createDataFrame(written, _IN_USE).coalesce(1), f"{root.rstrip('/')}/in_use")
+    return {name: spark.read.schema(tables[name].schema).parquet(path) for name, path in written}
+
+
+def read_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tables that the last ``switch_tables`` put into use; none before it."""
+    record = read_latest(spark, f"{root.rstrip('/')}/in_use", _IN_USE)
+    # One short row for each table.
+    return {r["name"]: spark.read.parquet(r["path"]) for r in record.collect()} if record is not None else {}

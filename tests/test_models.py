@@ -286,3 +286,18 @@ def test_approx_similar_items(spark):
         a, b = items[row.id], items[row.neighbor_id]
         assert row.id != row.neighbor_id
         assert abs(row.similarity - a @ b / (np.linalg.norm(a) * np.linalg.norm(b))) <= 1e-6
+
+
+@pytest.mark.parametrize("approx,exact,key,score", [
+    (list_jobs.approx_similar_users, list_jobs.similar_users_by_factors, "id", "similarity"),
+    (list_jobs.approx_recommend_for_items, list_jobs.recommend_for_items, "item_id", "score")])
+def test_approx_lists_reach_the_exact_ones(spark, approx, exact, key, score):
+    """At least nine tenths of the rows are as good as the last exact one."""
+    got, best = (job(spark, data_dir("sf0.01")).toPandas() for job in (approx, exact))
+    assert (got[score] >= got[key].map(best.groupby(key)[score].min())).sum() >= 0.9 * len(best)
+    other = [c for c in got.columns if c not in (key, score, "rank")][0]
+    same = got.merge(best, on=[key, other], suffixes=("", "_exact"))
+    assert np.allclose(same[score], same[f"{score}_exact"], atol=1e-6) and not got.duplicated([key, other]).any()
+    if key == "item_id":
+        r = duckdb_frame(data_dir("sf0.01"), R_SQL)
+        assert got.merge(r, on=["user_id", "item_id"]).empty

@@ -52,10 +52,36 @@ def test_rating_cosine_by_hand(spark):
     assert got[(20, 30)] == 0.263117
 
 
-def test_rating_cosine_salting_changes_nothing(spark):
-    base = sims.similar_by_ratings(ratings(spark)).collect()
-    salted = sims.similar_by_ratings(ratings(spark), rows_per_salt=1).collect()
-    assert sorted(base) == sorted(salted)
+def test_rating_cosine_in_any_blocks(spark):
+    """Sparse rows, so that some blocks of users lack some blocks of items."""
+    rated = [(u, i, float((u + 2 * i) % 5 + 1)) for u in range(60) for i in range(40) if (u * 7 + i * 3) % 11 < 2]
+    table = ratings(spark, rated)
+    vectors = {i: {u: r for u, j, r in rated if j == i} for i in range(40)}
+    norms = {i: math.sqrt(sum(r * r for r in v.values())) for i, v in vectors.items()}
+    for min_common in (1, 3):
+        expected = []
+        for i, v in vectors.items():
+            near = sorted((-math.floor(sum(r * w[u] for u, r in v.items() if u in w) / (norms[i] * norms[j]) * 1e6 + 0.5) / 1e6, j)
+                          for j, w in vectors.items() if j != i and len(v.keys() & w.keys()) >= min_common)
+            expected += [(i, j, -s, rank + 1) for rank, (s, j) in enumerate(near[:4])]
+        for blocks in ({}, {"item_block": 7, "user_block": 5}):
+            got = sims.similar_by_ratings(table, 4, min_common, **blocks).collect()
+            assert sorted(map(tuple, got)) == sorted(expected)
+
+
+def test_neighbours_by_tags(spark):
+    tags = [["a"], ["a", "b"], ["b", "c"], ["a", "b"], [], None, ["d"]]
+    known = spark.createDataFrame([(i, tags[i % 7], i % 3) for i in range(100, 170)], "id long, tags array<string>, weight int")
+    asked = spark.createDataFrame(list(enumerate(tags)), "id long, tags array<string>")
+    expected = []
+    for i, own in enumerate(tags):
+        near = []
+        for r in known.collect():
+            if own and r.tags and set(own) & set(r.tags):
+                alike = len(set(own) & set(r.tags)) / len(set(own) | set(r.tags))
+                near.append((-math.floor(alike * 1e6 + 0.5) / 1e6, -r.weight, r.id))
+        expected += [(i, j, -s, rank + 1) for rank, (s, _, j) in enumerate(sorted(near)[:6])]
+    assert sorted(map(tuple, sims.similar_by_sets(asked, known, 6).collect())) == sorted(expected)
 
 
 def test_rating_metrics_by_hand(spark):
