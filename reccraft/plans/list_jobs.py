@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reccraft.functions import norm
 from reccraft.operators import export as xops
 from reccraft.operators.approx import ivf_top_k
+from reccraft.operators.diversity import diversified_lists
 from reccraft.operators.graph_walk import walk_lists
 from reccraft.operators import popular as pops
 from reccraft.operators import recommend as recs
@@ -103,6 +104,12 @@ def graph_walk_user_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return walk_lists(r, r.select("user_id").distinct().join(known, "user_id", "left_anti"), K)
 
 
+def diversified_user_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unseen titles per user that are not all of one genre."""
+    genres = tables.movies(spark, data_dir).select("item_id", pops.clean_genres(F.col("genres")).alias("tags"))
+    return diversified_lists(chosen_model(spark, data_dir), genres, K, seen=ratings_r(spark, data_dir))
+
+
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the catalog reached by the users' lists and the most listed title."""
     lists = materialize(recommend_for_users(spark, data_dir))
