@@ -15,6 +15,8 @@ from reccraft.operators.graph_walk import walk_lists
 from reccraft.operators import popular as pops
 from reccraft.operators import recommend as recs
 from reccraft.operators import similarity as sims
+from reccraft.operators.reasons import reasons
+from reccraft.operators.segments import taste_segments as segment_users
 from reccraft.plans.common import chosen_model, job_dir, materialize, previous_model_id, publish, ratings_r
 from reccraft.sources import storage, tables
 
@@ -110,6 +112,21 @@ def diversified_user_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return diversified_lists(chosen_model(spark, data_dir), genres, K, seen=ratings_r(spark, data_dir))
 
 
+def recommendation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """"Because you liked ...": the liked title behind each recommended one."""
+    model, r = chosen_model(spark, data_dir), materialize(ratings_r(spark, data_dir))
+    lists = materialize(recs.recommend_for_users(model, K, seen=r))
+    return reasons(lists, r, model.items, model.rank, model.reg_param)
+
+
+def taste_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Twenty groups of users with like taste. The centres are stored, so that
+    new users can be placed without regrouping."""
+    placed, centres = segment_users(chosen_model(spark, data_dir).users)
+    publish(centres, f"{job_dir(spark, 'taste_segments', out_dir, data_dir)}/centres")
+    return placed
+
+
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the catalog reached by the users' lists and the most listed title."""
     lists = materialize(recommend_for_users(spark, data_dir))
