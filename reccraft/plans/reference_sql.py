@@ -365,6 +365,21 @@ a AS (
   UNION ALL SELECT 'rating_lines', user_id FROM pp WHERE parsed)
 SELECT source, user_id, count(*) AS n_rows FROM a
 WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM members) GROUP BY 1, 2""",
+    "ranker_training_table": """
+WITH e AS (
+  SELECT DISTINCT event_id, user_id, item_id, rated_at, received_at, rating, least(rated_at, received_at) AS at FROM rating_events
+  WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rated_at IS NOT NULL AND isfinite(rating) AND rating BETWEEN 1 AND 5),
+g AS (SELECT * FROM (
+  SELECT DISTINCT item_id, lower(regexp_replace(unnest(genres), '^[ \\t\\n\\r\\f\\x0b]+|[ \\t\\n\\r\\f\\x0b]+$', '', 'g')) AS genre
+  FROM movies) WHERE genre <> ''),
+eg AS (SELECT * FROM e JOIN g USING (item_id)),
+u AS (SELECT e.event_id, count(*) AS n, avg(k.rating) AS m FROM e JOIN e k ON k.user_id = e.user_id AND k.received_at < e.at GROUP BY 1),
+i AS (SELECT e.event_id, count(*) AS n, avg(k.rating) AS m FROM e JOIN e k ON k.item_id = e.item_id AND k.received_at < e.at GROUP BY 1),
+ug AS (SELECT e.event_id, count(*) AS n, avg(k.rating) AS m
+       FROM eg e JOIN eg k ON k.user_id = e.user_id AND k.genre = e.genre AND k.received_at < e.at GROUP BY 1)
+SELECT e.event_id, e.user_id, e.item_id, e.rated_at, e.rating, coalesce(u.n, 0) AS user_n, u.m AS user_mean,
+       coalesce(i.n, 0) AS item_n, i.m AS item_mean, coalesce(ug.n, 0) AS genre_n, ug.m AS genre_mean
+FROM e LEFT JOIN u USING (event_id) LEFT JOIN i USING (event_id) LEFT JOIN ug USING (event_id)""",
     "neighbors_for_unknown_titles": f"""WITH {R}, {MODEL},
 g AS (SELECT item_id, list_sort(list_distinct(list_filter(list_transform(genres, lambda x:
         lower(regexp_replace(x, '^[ \\t\\n\\r\\f\\x0b]+|[ \\t\\n\\r\\f\\x0b]+$', '', 'g'))), lambda x: x <> ''))) AS g FROM movies),

@@ -8,9 +8,11 @@ import os
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from reccraft.operators import bootstrap
+from reccraft.operators.ranker import score_rows
 from reccraft.plans import model_jobs, privacy_jobs, quality_jobs, reference_sql
 from reccraft.sources import storage
 from tests.compare import assert_same_rows, duckdb_frame
@@ -115,3 +117,26 @@ def test_a_stop_between_tables_leaves_the_old_ones_in_use(spark, scratch_dir):
     with pytest.raises(Exception, match="stopped"):
         storage.switch_tables({"a": spark.range(8), "b": broken}, scratch_dir)
     assert {name: df.count() for name, df in storage.read_tables(spark, scratch_dir).items()} == {"a": 3, "b": 4}
+
+
+def test_ranker_beats_the_constant_guess_on_later_ratings(spark, scratch_dir):
+    d = data_dir("sf0.01")
+    got = quality_jobs.train_second_stage_ranker(spark, d, scratch_dir).toPandas()
+    late = duckdb_frame(d, """SELECT DISTINCT event_id, rating >= 4 AS liked, received_at >= TIMESTAMPTZ '2026-07-01 00:00+00' AS late
+FROM rating_events WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rated_at IS NOT NULL AND isfinite(rating) AND rating BETWEEN 1 AND 5""")
+    both = got.merge(late[late.late], on="event_id")
+    assert len(both) == len(got) == late.late.sum() and (both.is_liked == both.liked).all()
+    assert got.probability.between(0, 1, inclusive="neither").all()
+    share = late[~late.late].liked.mean()
+    error, constant = (-np.log(np.where(got.is_liked, p, 1 - p)).mean() for p in (got.probability, share))
+    report = storage.read_latest(spark, f"{scratch_dir}/report").first()
+    assert error < constant and np.allclose((report.error, report.error_of_constant), (error, constant))
+    saved = PipelineModel.load(f"{scratch_dir}/ranker/{os.listdir(f'{scratch_dir}/ranker')[0]}")
+    row = quality_jobs.ranker_training_table(spark, d, f"{scratch_dir}/table").filter(F.col("event_id") == int(got.event_id[0]))
+    assert np.isclose(score_rows(saved, row).first()["probability"], got.probability[0], rtol=1e-3)
+
+
+def test_ranker_without_early_events(spark, scratch_dir):
+    early = datetime.datetime(2000, 1, 1, tzinfo=datetime.timezone.utc)
+    got = quality_jobs.train_second_stage_ranker(spark, data_dir("odd"), scratch_dir, early).toPandas()
+    assert len(got) and (got.probability == 0.5).all()
