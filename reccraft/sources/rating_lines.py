@@ -148,9 +148,10 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as dump lines: ``file_name, line_no, line``.
 
     The text source has no line numbers, so ``line_no`` is null; lines are
-    traced back to their file through ``file_name``.
+    traced back to their file through ``file_name``. Only a line feed ends a
+    line; a carriage return before it is white space of the last field.
     """
-    return (spark.read.schema("value string").text(path)
+    return (spark.read.schema("value string").text(path, lineSep="\n")
             .select(F.col("_metadata.file_path").alias("file_name"),
                     F.lit(None).cast("bigint").alias("line_no"),
                     F.col("value").alias("line")))

@@ -257,6 +257,13 @@ def test_capped_history_keeps_highest(spark):
     assert kept == [4, 9, 14, 19]
 
 
+def test_only_a_line_feed_ends_a_line(spark, scratch_dir):
+    with open(f"{scratch_dir}/dump.dat", "wb") as f:
+        f.write(b"1::2::3\r\n4::5::1\r6::7::2\n8::9::4\r")
+    got = lines.read_ratings(spark, f"{scratch_dir}/dump.dat", on_error="drop").collect()
+    assert sorted(map(tuple, got)) == [(1, 2, 3.0), (8, 9, 4.0)]
+
+
 def test_read_ratings_separator_and_errors(spark, scratch_dir):
     path = os.path.join(scratch_dir, "ratings.txt")
     with open(path, "w") as f:
