@@ -58,7 +58,7 @@ def test_stopped_save_is_never_loaded(spark, scratch_dir):
 
 
 def test_a_fit_that_stops_stays_failed(spark, scratch_dir, monkeypatch):
-    def stopped(*args):
+    def stopped(*args, **kw):
         raise RuntimeError("stopped")
 
     monkeypatch.setattr(als_ops, "fit_als", stopped)
