@@ -6,7 +6,8 @@ from the merge rules in order. At first any base symbol may follow any other.
 The gadget of a rule ``(a, b)`` adds an arc ``ab`` wherever ``a`` then ``b``
 could be taken, leading where ``b`` led, and removes ``b`` after ``a``.
 
-An explicit table would have a cell for every pair of tokens. But a gadget
+The automaton is never built as a whole: an explicit table would have a cell
+for every pair of tokens. Its arcs are worked out when a text needs them. A gadget
 copies arcs from existing states, so it is enough to store what it copied
 from: ``ab`` is entered like ``a`` and left like ``b``, as things stood before
 its rule. ``follows`` reads an arc off these records and keeps it in a
