@@ -29,6 +29,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,8 @@ _CACHED_WORDS = 250_000
 _CACHED_ARCS = 300_000
 _START = -1
 _BEGINNING = 3
-_REBUILT = {"_table", "_words", "_final", "_inner", "_longest_final", "_reach", "_specials", "pieces"}
+_REBUILT = {"_table", "_words", "_final", "_inner", "_longest_final", "_reach", "_specials", "pieces",
+            "_label_ids", "_labels"}
 
 
 def _byte_symbols() -> list[str]:
@@ -116,6 +118,8 @@ class MergeAutomaton:
             self._reach[begin] = max(len(label), self._reach.get(begin, 0))
         self._specials = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) \
             if self.special else None
+        self._label_ids = pa.array(self.labels.keys(), pa.int32())
+        self._labels = pa.array(self.labels.values(), pa.string())
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k not in _REBUILT}
@@ -196,10 +200,13 @@ class MergeAutomaton:
             ids.extend(self._plain(text[at:] if at else text))
         return ids
 
-    def decode(self, ids) -> str:
-        """The labels of the arcs, joined by spaces; unknown ids are left out."""
-        labels = self.labels
-        return " ".join([labels[i] for i in ids if i in labels])
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """For each list of ids, the labels of the arcs joined by spaces;
+        unknown ids are left out."""
+        labels = self._labels.take(pc.index_in(lists.flatten(), self._label_ids))
+        known = np.concatenate([[0], np.cumsum(labels.is_valid().to_numpy(zero_copy_only=False))])
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))])
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(known[ends], pa.int32()), labels.drop_null()), " ")
 
 
 def load(path: str) -> MergeAutomaton:
@@ -228,6 +235,9 @@ def decode(spark: SparkSession, automaton: MergeAutomaton, ids: Column) -> Colum
 
     @F.arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
-        return pa.array([shared.value.decode(x.values.to_pylist() if x.is_valid else ()) for x in lists], pa.string())
+        return shared.value.decode(lists)
 
-    return texts(ids)
+    # Spark chains a Python function to the one that feeds it. If ``ids`` has
+    # other uses too, all texts would be encoded once more for the chain; the
+    # expression between them prevents it.
+    return texts(F.coalesce(ids, F.array().cast("array<int>")))
