@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reccraft.llm.spans import matches, spans_of
+from reccraft.llm.spans import cut, in_blocks, matches, running, spans_of, with_value
 
 MIN_SCORE = 0.5
 CONTEXT = 40
@@ -112,17 +112,16 @@ KINDS = [d.kind for d in DETECTORS]
 _LONGEST = 50
 
 
-def _confirmed(text: Column, detector: Detector, found: Column) -> Column:
+def _confirmed(text: Column, blocks: Column, detector: Detector, found: Column) -> Column:
     def scored(span: Column) -> Column:
-        before = F.greatest(span["start"] - CONTEXT, F.lit(0))
-        around = F.concat_ws(" ", F.substr(text, before + 1, span["start"] - before),
-                             F.substr(text, span["stop"] + 1, F.lit(CONTEXT)))
+        around = F.concat_ws(" ", cut(blocks, F.greatest(span["start"] - CONTEXT, F.lit(0)), span["start"]),
+                             cut(blocks, span["stop"], span["stop"] + CONTEXT))
         boost = F.when(F.lower(around).rlike(detector.context), _BOOST).otherwise(0.0)
         return F.struct(F.lit(detector.kind).alias("kind"), span["start"].alias("start"), span["stop"].alias("stop"),
                         F.least(F.lit(detector.score) + boost, F.lit(1.0)).alias("score"))
 
     def read(span: Column) -> Column:
-        value = F.regexp_extract(F.substr(text, span["start"] + 1, F.lit(_LONGEST)), detector.whole, 0)
+        value = F.regexp_extract(cut(blocks, span["start"], span["start"] + _LONGEST), detector.whole, 0)
         return F.struct(span["start"].alias("start"), (span["start"] + F.length(value)).alias("stop"), value.alias("value"))
 
     spans = spans_of(text, detector.pattern, found)
@@ -134,7 +133,8 @@ def _confirmed(text: Column, detector: Detector, found: Column) -> Column:
 
 def personal_spans(text: Column, found: dict[str, Column]) -> Column:
     """Confirmed spans with kind and score; ``found`` has each kind's matches."""
-    return F.concat(*(_confirmed(text, d, found[d.kind]) for d in DETECTORS))
+    return with_value(in_blocks(text), lambda blocks: F.concat(*(
+        _confirmed(text, blocks, d, found[d.kind]) for d in DETECTORS)))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", into: str = "personal") -> DataFrame:
@@ -157,14 +157,17 @@ def redacted(text: Column, spans: Column) -> Column:
     Of overlapping spans, the one that starts first names the replacement and
     all of their characters go.
     """
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["stop"], s["kind"])))
-
-    def replace(done: Column, span: Column) -> Column:
-        kept = F.concat(F.substr(text, done["at"] + 1, span["start"] - done["at"]), F.lit("["), span["kind"], F.lit("]"))
-        return F.struct(F.greatest(done["at"], span["stop"]).alias("at"),
-                        F.when(span["start"] >= done["at"], F.concat(done["parts"], F.array(kept)))
-                        .otherwise(done["parts"]).alias("parts"))
-
-    return F.when(F.size(spans) > 0, F.aggregate(ordered, start, replace, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substr(text, done["at"] + 1)))).otherwise(text)
+    def replaced(blocks: Column, ordered: Column, reached: Column) -> Column:
+        """``reached`` is where each span and all before it have ended."""
+        def piece(span: Column, i: Column) -> Column:
+            begin = F.when(i > 0, F.get(reached, i - 1)).otherwise(0)
+            return F.when(span["start"] >= begin, F.concat(
+                cut(blocks, begin, span["start"]), F.lit("["), span["kind"], F.lit("]"))).otherwise("")
+
+        return F.concat(F.array_join(F.transform(ordered, piece), ""),
+                        cut(blocks, F.element_at(reached, -1), F.length(text)))
+
+    in_order = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["stop"], s["kind"])))
+    return F.when(F.size(spans) > 0, with_value(in_blocks(text), lambda blocks: with_value(in_order, lambda ordered: with_value(
+        running(F.transform(ordered, lambda s: s["stop"]), F.greatest),
+        lambda reached: replaced(blocks, ordered, reached))))).otherwise(text)
