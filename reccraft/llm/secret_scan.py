@@ -5,8 +5,9 @@ Strong candidates stand on their own: assignments to names such as
 credentials come in parts that prove little alone: a 40-character key may be
 any checksum, an endpoint any address. Such weak candidates are reported only
 where a complementary part lies within the same scope, a stretch of ``SCOPE``
-code points from its start and its end: a key needs an access identifier or an endpoint
-with credentials near it, an endpoint an access identifier or a secret.
+code points from its start and its end. An endpoint needs an access identifier
+or an assigned secret; a key needs an access identifier or an endpoint so
+confirmed. Two weak candidates never confirm each other.
 
 Linking is an interval join of each document's parts with themselves. Of all
 parts of a kind that start before a candidate, the one that ends last is the
@@ -43,8 +44,9 @@ _CONFIRM = {
     "key": lambda v: v.rlike("[a-z]") & v.rlike("[A-Z]") & v.rlike("[0-9]"),
 }
 
-# The kinds that a weak candidate needs one of in its scope.
-_COMPLEMENTS = {"key": ["access", "endpoint"], "endpoint": ["access", "assign", "key"]}
+# The kinds that a weak candidate needs a confirmed part of in its scope. They
+# are settled in this order.
+_COMPLEMENTS = {"endpoint": ["access", "assign"], "key": ["access", "endpoint"]}
 
 
 def _parts_of_kind(text: Column, kind: str) -> Column:
@@ -72,16 +74,16 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", into:
     after = Window.partitionBy("_row").orderBy(F.desc("part.start")).rangeBetween(Window.unboundedPreceding, 0)
 
     def within_scope(kind: str) -> Column:
-        of_kind = F.col("part.kind") == kind
+        of_kind = F.col("linked") & (F.col("part.kind") == kind)
         last_stop = F.max(F.when(of_kind, F.col("part.stop"))).over(before)
         next_start = F.min(F.when(of_kind, F.col("part.start"))).over(after)
         return F.coalesce(F.col("part.start") - last_stop <= SCOPE, F.lit(False)) | \
             F.coalesce(next_start - F.col("part.stop") <= SCOPE, F.lit(False))
 
-    near = {kind: within_scope(kind) for kind in sorted({n for needs in _COMPLEMENTS.values() for n in needs})}
-    linked = F.col("part.kind").isin(STRONG)
+    parts = parts.withColumn("linked", F.col("part.kind").isin(STRONG))
     for kind, needs in _COMPLEMENTS.items():
-        linked |= (F.col("part.kind") == kind) & F.greatest(*(near[n] for n in needs))
-    kept = F.when(linked, F.col("part"))
+        parts = parts.withColumn("linked", F.col("linked") | (
+            (F.col("part.kind") == kind) & F.greatest(*map(within_scope, needs))))
+    kept = F.when(F.col("linked"), F.col("part"))
     return (parts.withColumn("kept", kept).groupBy("_row").agg(F.first("_key").alias(key), F.collect_list("kept").alias(into))
             .drop("_row"))
