@@ -25,6 +25,23 @@ def test_each_stage_takes_effect(spark, scratch_dir):
     assert counts[0] == 42 and counts[1] < 42 and docs.filter("n_tokens = 0").count() == 0
 
 
+def test_rows_without_an_id_repeated_rows_and_long_texts_stay(spark, scratch_dir):
+    rnd = random.Random(12)
+    texts = [" ".join("".join(rnd.choice("abcdefgh") for _ in range(rnd.randint(2, 6))) for _ in range(n)) for n in [60] * 30 + [60_000]]
+    rows = [(i, t, "en", "s", None) for i, t in enumerate(texts)]
+    rows += [rows[3], rows[3], (None, texts[0][::-1], None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    for at, (name, stage) in enumerate(corpus_pipeline.STAGES):
+        stage(spark, docs, scratch_dir).write.parquet(f"{scratch_dir}/{at}")
+        docs = spark.read.parquet(f"{scratch_dir}/{at}")
+        ids = [r.doc_id for r in docs.select("doc_id").collect()]
+        if name in ("source mix", "tokens"):  # the mix may leave out short texts beside such a long one
+            assert {None, 30} <= set(ids) <= {None, *range(31)}
+        else:
+            assert set(ids) == {None, *range(31)} and len(ids) == (34 if name == "language" else 32)
+    assert docs.filter("doc_id = 30").first().n_tokens >= 60_000
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in corpus_pipeline.STAGES:
