@@ -3,8 +3,8 @@
 ``STAGES`` lists the steps in order. Each takes the session, the documents that
 the step before it kept and the folder of input tables, and returns documents
 with the same columns; the last returns token ids. ``run`` applies them to the
-``documents`` table and writes every step's result, so a step that fails is
-repeated from the last stored one's data rather than from the start.
+``documents`` table and writes every step's result. Work lost with an executor
+is repeated from the last stored step; a new run starts with the first.
 """
 
 from __future__ import annotations
