@@ -15,7 +15,8 @@ give every residue. Wherever two equal windows start, some offset below
 Hashes travel as packed arrays, one for each batch of texts and bucket, which
 Spark shuffles as single rows. Within a batch, equal hashes are settled on the
 spot and one of them is sent on, so a passage that very many documents share
-adds no more than a row's worth to its bucket for each batch.
+adds no more than a row's worth to its bucket for each batch. The number of
+buckets grows with the texts, so that one bucket fits in a task's memory.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ WINDOW = 20
 PERIOD = 13
 COVER = (0, 1, 3, 9)
 
+# Bytes of text whose hashes share a bucket; they take about as much memory five times over.
+BUCKET_BYTES = 64 << 20
+
 _PACKED = "bucket int, hashes binary, keys binary, places binary, settled binary"
 _MARKS = "bucket int, keys binary, places binary"
 
@@ -123,6 +127,12 @@ def _by_key(marks: DataFrame) -> DataFrame:
     return marks.groupBy("bucket").applyInPandas(merge, "key long, places binary")
 
 
+def _bucket_count(texts: DataFrame) -> int:
+    """One bucket for each ``BUCKET_BYTES`` of text, and one for each shuffle partition at least."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
+
+
 def _places(packed: bytes | None) -> np.ndarray:
     return np.unique(np.frombuffer(packed or b"", np.int32))
 
@@ -179,9 +189,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     """
     if window < PERIOD:
         raise ValueError(f"a window needs at least {PERIOD} words")
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     keyed = texts.filter("key IS NOT NULL")
+    buckets = _bucket_count(keyed)
     anchors = keyed.mapInPandas(_packed(_anchors(window), buckets, False), _PACKED)
     shared = anchors.groupBy("bucket").applyInPandas(_repeats(buckets, False), _MARKS)
     near = keyed.join(_by_key(shared), "key")

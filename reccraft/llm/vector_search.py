@@ -14,6 +14,10 @@ inner product is the smallest distance. How many lists to scan is measured:
 ``TRIALS`` queries are compared with all vectors, and enough lists are scanned
 to hold ``RECALL`` of what they found.
 
+There are about as many lists as each list has vectors. The driver clusters a
+sample of bounded size; where that is too small for so many lists, Spark splits
+each of its lists further by a sample of the list's own vectors.
+
 Equal vectors are searched as one that keeps its smallest ids, which is exact.
 Lists are cut into parts of at most about ``PART`` vectors and ``PART``
 queries, so no task grows with the most popular list.
@@ -38,6 +42,10 @@ TRIALS = 100
 RECALL = 0.97
 PART = 2048
 
+# Sampled vectors for each list.
+_DRAWN = 16
+# Distances that a task holds at once.
+_CELLS = 1 << 22
 _COLUMNS = 16
 _DOUBT = 2.1
 _FOUND = "query long, id long, score double"
@@ -45,7 +53,8 @@ _FOUND = "query long, id long, score double"
 
 @dataclass
 class Index:
-    """What routing and scanning need; bounded by the sample, not by the data."""
+    """What routing and scanning need. All but the centroids are bounded by the
+    sample; their number is the square root of the number of vectors."""
     longest: float
     rotation: np.ndarray
     centroids: np.ndarray
@@ -58,7 +67,8 @@ class Index:
         return np.column_stack([vectors, rest]) @ self.rotation
 
     def nearest_lists(self, lifted: np.ndarray, count: int) -> np.ndarray:
-        return np.argsort(_distances(lifted, self.centroids), axis=1, kind="stable")[:, :count]
+        parts = np.array_split(lifted, len(lifted) * len(self.centroids) // _CELLS + 1)
+        return np.concatenate([np.argsort(_distances(part, self.centroids), axis=1, kind="stable")[:, :count] for part in parts])
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -107,7 +117,7 @@ def _centroids(vectors: np.ndarray, count: int) -> np.ndarray:
     centroids = vectors[np.random.default_rng(0).permutation(len(vectors))[:count]]
     for _ in range(8):
         nearest = np.concatenate([np.argmin(_distances(part, centroids), axis=1)
-                                  for part in np.array_split(vectors, len(vectors) // 4096 + 1)])
+                                  for part in np.array_split(vectors, len(vectors) * len(centroids) // _CELLS + 1)])
         sums = np.zeros_like(centroids)
         np.add.at(sums, nearest, vectors)
         sizes = np.bincount(nearest, minlength=len(centroids))
@@ -135,20 +145,49 @@ def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
 def build_index(distinct: DataFrame, least: int, sample: int = SAMPLE) -> Index:
     """The index of (vector, ids) rows, from ``sample`` of them drawn by a hash.
 
-    Queries are compared in full with ``least`` vectors or more.
+    ``distinct`` also has the smallest id as ``id``. Queries are compared in
+    full with ``least`` vectors or more.
     """
-    drawn = (distinct.select("vector", F.col("ids")[0].alias("id")).orderBy(F.xxhash64("id"), "id").limit(sample).toPandas())
+    drawn = (distinct.select("vector", "id").orderBy(F.xxhash64("id"), "id").limit(sample).toPandas())
     total, longest = distinct.agg(F.count(F.lit(1)), F.max(F.sqrt(F.aggregate(
         "vector", F.lit(0.0), lambda s, x: s + x * x)))).first()
     vectors = np.stack(drawn["vector"]).astype(float)
     rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(vectors.shape[1] + 1,) * 2))[0]
     compared = max(least, min(YARDSTICK, total // 16))
     index = Index(longest, rotation, np.empty(0), drawn["id"].to_numpy()[:compared], vectors[:compared])
-    lists = max(1, min(int(total**0.5), len(vectors) // 16))
-    index.centroids = _centroids(index.lifted(vectors), lists)
+    lists = max(1, int(total**0.5))
+    index.centroids = _centroids(index.lifted(vectors), max(1, min(lists, len(vectors) // _DRAWN)))
+    if lists > len(index.centroids):
+        # A share of all vectors, so that large lists are split into more parts.
+        share = distinct.filter(F.pmod(F.xxhash64("id"), F.lit(total)) < _DRAWN * lists)
+        index.centroids = _split_lists(share, index)
     return index
 
 
+def _assigned(distinct: DataFrame, shared: Shared[Index]) -> DataFrame:
+    """(id, vector, list): each vector with the list whose centroid is nearest."""
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        index = shared.value
+        for batch in batches:
+            if len(batch):
+                yield batch.assign(list=index.nearest_lists(index.lifted(np.stack(batch["vector"])), 1)[:, 0])
+
+    return distinct.select("id", "vector").mapInPandas(assign, "id long, vector array<double>, list int")
+
+
+def _split_lists(drawn: DataFrame, index: Index) -> np.ndarray:
+    """Centroids of smaller lists, one for every ``_DRAWN`` vectors of ``drawn``."""
+    shared = Shared(drawn.sparkSession, index)
+
+    def split(held: pd.DataFrame) -> pd.DataFrame:
+        vectors = shared.value.lifted(np.stack(held.sort_values("id")["vector"]))
+        centroids = _centroids(vectors, -(-len(vectors) // _DRAWN))
+        return pd.DataFrame({"list": held["list"].iloc[0], "place": range(len(centroids)), "centroid": list(centroids)})
+
+    found = _assigned(drawn, shared).groupBy("list").applyInPandas(split, "list int, place int, centroid array<double>")
+    return np.stack(found.toPandas().sort_values(["list", "place"])["centroid"])
+
+
 def _lists_to_scan(listed: DataFrame, index: Index, trials: pd.DataFrame, count: int, recall: float) -> int:
     """How many lists hold ``recall`` of the trial queries' nearest vectors."""
     queries = np.stack(trials["vector"]).astype(float)
@@ -190,14 +229,15 @@ def _in_parts(listed: DataFrame, probing: DataFrame):
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20, key: str = "vec_id",
-                       vector: str = "embedding", recall: float = RECALL) -> DataFrame:
+                       vector: str = "embedding", recall: float = RECALL, sample: int = SAMPLE) -> DataFrame:
     """(query_id, rank, id, score): for every row that ``is_query`` holds for,
     the ``count`` other rows with the largest inner product.
 
     Scores are exact, ties go to smaller ids, and fewer rows come back only if
     there are fewer. ``is_query`` is a condition on ``vectors``. Rows with a
     null, zero or incomplete vector, or one of another length than most, take
-    no part. Keys should be unique; a repeated row is a neighbour of itself.
+    no part. Keys should be unique: a query that comes twice has its list
+    twice. ``sample`` bounds the vectors that the driver clusters.
     """
     spark = vectors.sparkSession
     rows = usable(vectors, key, vector)
@@ -211,16 +251,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20, ke
     trials = queries.orderBy(F.xxhash64("query"), "query").limit(TRIALS).toPandas()
     if trials.empty:
         return empty
-    index = build_index(distinct, count + 1)
+    index = build_index(distinct, count + 1, sample)
     shared = Shared(spark, index)
 
-    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = shared.value
-        for batch in batches:
-            if len(batch):
-                yield batch.assign(list=index.nearest_lists(index.lifted(np.stack(batch["vector"])), 1)[:, 0])
-
-    listed = checkpoint(distinct.select("id", "vector").mapInPandas(assign, "id long, vector array<double>, list int"))
+    listed = checkpoint(_assigned(distinct, shared))
     probes = _lists_to_scan(listed, index, trials, count + 1, recall)
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
