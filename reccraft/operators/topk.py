@@ -1,60 +1,51 @@
 """Exact top-k scoring of every query vector against every candidate vector.
 
-Scoring all pairs as rows would emit |queries| x |candidates| rows. Instead,
-both sides are hashed into blocks of bounded size (``collect_list`` of at most
-``block`` vectors each), every query block is paired with every candidate
-block through an equi-join on both block numbers, and a NumPy kernel
-inside ``mapInPandas`` scores one block pair at a time in bounded row chunks,
-masks excluded pairs and keeps a local top k. Only k rows per query and
-candidate block leave the kernel; a ``row_number()`` window merges them into
-the final top k.
-
-Scores are double-precision dot products (one matrix product per chunk),
-rounded to 6 decimals (``floor(x * 1e6 + 0.5) / 1e6``) before the cut, and
-ties are broken by candidate id ascending, so results do not depend on block
-sizes or partitioning.
-
-With ``group_col``, blocks are formed per group (an inverted-file list): a
+Scoring all pairs as rows would emit |queries| x |candidates| rows, and sending
+each block of queries to each block of candidates copies the vectors almost as
+often. Instead both sides are hashed into a few large parts, and one task gets
+a part of either. A NumPy kernel in that task scores them in chunks that fit the
+processor's cache and keeps the ``k`` best of each query as it goes, so that
+later scores only have to be compared with the ``k``-th best so far. Only these
+few rows leave the task; a ``row_number()`` window merges them.
+
+Each vector is copied once for each part of the other side. The number of parts
+follows the cores and, beyond a few hundred thousand vectors, the size of that
+side, so what a task holds is bounded.
+
+Scores are double-precision dot products, rounded to 6 decimals
+(``floor(x * 1e6 + 0.5) / 1e6``) before the cut, and ties are broken by candidate
+id ascending, so results do not depend on parts or partitioning.
+
+With ``group_col``, candidates belong to groups (an inverted-file list): a
 query is scored only against candidates of the groups it is routed to.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reccraft.functions import norm
-
 OUTPUT_SCHEMA = "query_id bigint, candidate_id bigint, score double, rank int"
 
-# Rows of a query block scored against a candidate block at once: bounds the
-# kernel's working memory to CHUNK x candidate_block doubles.
-CHUNK = 512
+# Scores worked out at once: ROWS queries by COLUMNS candidates. CHUNK queries
+# are sorted by group together, so that each group meets enough of them.
+ROWS, COLUMNS, CHUNK = 512, 2048, 8192
+# Rows of a partition packed together.
+PACKED = 1 << 17
 
+Route = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
-def _blocks(vectors: DataFrame, prefix: str, with_norm: bool) -> DataFrame:
-    """Group ``g, <prefix>b, id, features`` rows into one row per block.
 
-    Each block row carries the ids, the row-major flattened vectors and, for
-    cosine scoring, the norms. Blocks are sorted by id so the kernel's
-    tie-break on position equals a tie-break on id.
-    """
-    cols = [F.col("id"), F.col("features")]
-    if with_norm:
-        cols.append(norm(F.col("features")).alias("nrm"))
-    b = (vectors.select("g", f"{prefix}b", F.struct(*cols).alias("v"))
-         .groupBy("g", f"{prefix}b").agg(F.array_sort(F.collect_list("v")).alias("rows")))
-    out = [F.col("g"), F.col(f"{prefix}b"),
-           F.transform("rows", lambda r: r["id"]).alias(f"{prefix}_ids"),
-           F.flatten(F.transform("rows", lambda r: r["features"])).alias(f"{prefix}_vecs")]
-    if with_norm:
-        out.append(F.transform("rows", lambda r: r["nrm"]).alias(f"{prefix}_norms"))
-    return b.select(*out)
+def round_scores(scores: np.ndarray) -> np.ndarray:
+    """Half up to 6 decimals."""
+    return np.floor(scores * 1e6 + 0.5) / 1e6
 
 
 def select_top(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,61 +70,158 @@ def select_top(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.n
     return rows[sel], cols[sel], rank[sel]
 
 
-def _kernel(k: int, cosine: bool, exclude_same_id: bool, has_exclusions: bool):
-    def score_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                q_ids = np.asarray(row.q_ids, dtype=np.int64)
-                c_ids = np.asarray(row.c_ids, dtype=np.int64)
-                if q_ids.size == 0 or c_ids.size == 0:
-                    continue
-                dim = len(row.q_vecs) // q_ids.size
-                q = np.asarray(row.q_vecs, dtype=np.float64).reshape(q_ids.size, dim)
-                c = np.asarray(row.c_vecs, dtype=np.float64).reshape(c_ids.size, dim)
-                if cosine:
-                    q_norm = np.asarray(row.q_norms, dtype=np.float64)
-                    c_norm = np.asarray(row.c_norms, dtype=np.float64)
-                c_index = pd.Index(c_ids)
-                ex_rows = ex_cols = None
-                if has_exclusions and row.ex_q is not None and len(row.ex_q):
-                    ex_rows = pd.Index(q_ids).get_indexer(np.asarray(row.ex_q, dtype=np.int64))
-                    ex_cols = c_index.get_indexer(np.asarray(row.ex_c, dtype=np.int64))
-                    ok = (ex_rows >= 0) & (ex_cols >= 0)
-                    ex_rows, ex_cols = ex_rows[ok], ex_cols[ok]
-                    order = np.argsort(ex_rows, kind="stable")
-                    ex_rows, ex_cols = ex_rows[order], ex_cols[order]
-                self_cols = c_index.get_indexer(q_ids) if exclude_same_id else None
-                for start in range(0, q_ids.size, CHUNK):
-                    end = min(start + CHUNK, q_ids.size)
-                    scores = q[start:end] @ c.T
-                    if cosine:
-                        scores /= np.multiply.outer(q_norm[start:end], c_norm)
-                    np.multiply(scores, 1e6, out=scores)
-                    scores += 0.5
-                    np.floor(scores, out=scores)
-                    scores /= 1e6
-                    if ex_rows is not None and ex_rows.size:
-                        lo, hi = np.searchsorted(ex_rows, [start, end])
-                        scores[ex_rows[lo:hi] - start, ex_cols[lo:hi]] = -np.inf
-                    if self_cols is not None:
-                        sc = self_cols[start:end]
-                        hit = np.nonzero(sc >= 0)[0]
-                        scores[hit, sc[hit]] = -np.inf
-                    r, col, rank = select_top(scores, k)
-                    if r.size:
-                        yield pd.DataFrame({"query_id": q_ids[start + r], "candidate_id": c_ids[col],
-                                            "score": scores[r, col], "rank": rank.astype(np.int32)})
-    return score_blocks
-
-
-def _hash_block(col: str, n) -> F.Column:
-    return F.pmod(F.xxhash64(col), n if isinstance(n, F.Column) else F.lit(n)).cast("int")
+class _Best:
+    """The ``k`` best candidates so far of each of ``n`` queries."""
+
+    def __init__(self, n: int, k: int):
+        self.k = k
+        self.scores = np.full((n, k), -np.inf)
+        self.ids = np.full((n, k), np.iinfo(np.int64).max)
+
+    def offer(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """``scores``: of the queries ``rows`` by the candidates ``ids``, not rounded."""
+        least = self.scores[rows, -1]
+        new = np.flatnonzero(np.isneginf(least))
+        if new.size and ids.size > self.k:
+            least[new] = np.partition(scores[new], ids.size - self.k, axis=1)[:, ids.size - self.k]
+        # What rounds to the k-th best score may lie a little below it.
+        with np.errstate(invalid="ignore"):
+            least -= 1e-6 + 1e-12 * np.where(np.isfinite(least), np.abs(least), 0)
+        some = np.flatnonzero(scores.max(axis=1) >= least)
+        row, col = np.nonzero(scores[some] >= least[some, None])
+        row = some[row]
+        found = round_scores(scores[row, col])
+        better = np.isfinite(found) & (found >= self.scores[rows[row], -1])
+        if not better.any():
+            return
+        row, col, found = rows[row[better]], col[better], found[better]
+        changed = np.unique(row)
+        at = np.concatenate([np.repeat(changed, self.k), row])
+        named = np.concatenate([self.ids[changed].ravel(), ids[col]])
+        found = np.concatenate([self.scores[changed].ravel(), found])
+        order = np.lexsort((named, -found, at))
+        # Every changed query has k old places, so it has k entries at least.
+        starts = np.searchsorted(at[order], changed)
+        first = order[starts[:, None] + np.arange(self.k)]
+        self.scores[changed], self.ids[changed] = found[first], named[first]
+
+    def rows(self, query_ids: np.ndarray) -> pd.DataFrame:
+        row, place = np.nonzero(np.isfinite(self.scores))
+        return pd.DataFrame({"query_id": query_ids[row], "candidate_id": self.ids[row, place],
+                             "score": self.scores[row, place], "rank": (place + 1).astype(np.int32)})
+
+
+def matches(ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(index in ``wanted``, position in the sorted ``ids``) of all that are equal."""
+    low = np.searchsorted(ids, wanted)
+    n = np.searchsorted(ids, wanted, side="right") - low
+    which = np.repeat(np.arange(wanted.size), n)
+    return which, low[which] + np.arange(which.size) - np.repeat(np.cumsum(n) - n, n)
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.sqrt((vectors * vectors).sum(axis=1))[:, None]
+
+
+def _joined(packs: list) -> list[np.ndarray]:
+    return [np.concatenate(column) for column in zip(*packs)]
+
+
+def _own_group(vectors: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.arange(groups.size), groups
+
+
+def _excluded(q_ids: np.ndarray, c_ids: np.ndarray, pairs: list, same_id: bool) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) of the excluded pairs, by chunk of rows, then by column. ``q_ids`` are sorted."""
+    pairs = pairs + [[np.unique(q_ids)] * 2] if same_id else pairs
+    if not pairs:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    queries, candidates = _joined(pairs)
+    which, row = matches(q_ids, queries)
+    by_id = np.argsort(c_ids, kind="stable")
+    pair, at = matches(c_ids[by_id], candidates[which])
+    row, col = row[pair], by_id[at]
+    order = np.lexsort((col, row // CHUNK))
+    return row[order], col[order]
+
+
+def _score_parts(queries: list, candidates: list, pairs: list, k: int, cosine: bool, same_id: bool,
+                 route: Route) -> Iterator[pd.DataFrame]:
+    """The ``k`` best candidates of one part for each query of another."""
+    q_ids, q_groups, q = _joined(queries)
+    c_ids, c_groups, c = _joined(candidates)
+    order = np.argsort(q_ids, kind="stable")
+    q_ids, q_groups, q = q_ids[order], q_groups[order], q[order]
+    order = np.lexsort((c_ids, c_groups))
+    c_ids, c_groups, c = c_ids[order], c_groups[order], c[order]
+    ex_row, ex_col = _excluded(q_ids, c_ids, pairs, same_id)
+    if cosine:
+        q, c = _unit(q), _unit(c)
+    space = np.empty(ROWS * COLUMNS)
+    for start in range(0, q_ids.size, CHUNK):
+        chunk = slice(start, start + CHUNK)
+        best = _Best(q_ids[chunk].size, k)
+        own = slice(*np.searchsorted(ex_row // CHUNK, [start // CHUNK, start // CHUNK + 1]))
+        out_row, out_col = ex_row[own] - start, ex_col[own]
+        rows, groups = route(q[chunk], q_groups[chunk])
+        order = np.argsort(groups, kind="stable")
+        rows, groups = rows[order], groups[order]
+        for group, first, end in zip(*np.unique(groups, return_index=True), [*np.flatnonzero(np.diff(groups)) + 1, groups.size]):
+            low, high = np.searchsorted(c_groups, [group, group + 1])
+            for r in range(first, end, ROWS):
+                some = rows[r:min(r + ROWS, end)]
+                vectors, place = q[start + some], np.full(len(best.ids), -1)
+                place[some] = np.arange(some.size)
+                for left in range(low, high, COLUMNS):
+                    right = min(left + COLUMNS, high)
+                    scores = space[:some.size * (right - left)].reshape(some.size, -1)
+                    np.matmul(vectors, c[left:right].T, out=scores)
+                    out = slice(*np.searchsorted(out_col, [left, right]))
+                    row, col = place[out_row[out]], out_col[out] - left
+                    scores[row[row >= 0], col[row >= 0]] = -np.inf
+                    best.offer(some, c_ids[left:right], scores)
+        yield best.rows(q_ids[chunk])
+
+
+def _packed(df: DataFrame) -> DataFrame:
+    """``place, data``: the rows of a place, packed by column. Vectors become a matrix."""
+    def flat(column: pa.ChunkedArray) -> np.ndarray:
+        values = pa.concat_arrays(column.chunks)
+        if pa.types.is_list(values.type) or pa.types.is_large_list(values.type):
+            return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
+        return values.to_numpy(zero_copy_only=False)
+
+    def pack(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        places, *columns = (flat(column) for column in pa.Table.from_batches(held).columns)
+        order = np.argsort(places, kind="stable")
+        places, columns = places[order], [x[order] for x in columns]
+        own, starts = np.unique(places, return_index=True)
+        data = [pickle.dumps([x[a:b] for x in columns]) for a, b in zip(starts, [*starts[1:], places.size])]
+        return pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), pa.array(data, pa.binary())], ["place", "data"])
+
+    def packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            if batch.num_rows:
+                held.append(batch)
+                n += batch.num_rows
+            if n >= PACKED:
+                yield pack(held)
+                held, n = [], 0
+        if held:
+            yield pack(held)
+
+    return df.mapInArrow(packs, "place int, data binary")
+
+
+def _part(col: str, n: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col).cast("bigint")), F.lit(n)).cast("int")
 
 
 def block_top_k(queries: DataFrame, candidates: DataFrame, k: int, *,
                 exclude: DataFrame | None = None, exclude_same_id: bool = False,
-                cosine: bool = False, group_col: str | None = None,
-                query_block: int = 1024, candidate_block: int = 4096) -> DataFrame:
+                cosine: bool = False, group_col: str | None = None, route: Route | None = None,
+                query_block: int = 1 << 18, candidate_block: int = 1 << 18) -> DataFrame:
     """Top ``k`` candidates per query by rounded dot product (or cosine).
 
     ``queries`` and ``candidates``: ``id bigint, features array<double>`` with
@@ -143,71 +231,55 @@ def block_top_k(queries: DataFrame, candidates: DataFrame, k: int, *,
 
     ``group_col`` (an integer column on both sides) restricts scoring to
     query and candidate rows of the same group, as in an inverted-file index
-    whose groups are clusters; a query may sit in several groups. Each group
-    is cut into its own blocks, so a large group is spread over many tasks.
-    Only the per-group row counts (one row per group) reach the driver, to
-    size the blocks.
+    whose groups are clusters; a query may sit in several groups. ``route``
+    finds the groups where the scores are worked out instead, so that no query
+    travels once for each: it gets some queries' vectors (of length 1 if
+    ``cosine``) and their values of ``group_col``, and returns the positions of
+    queries and the group for each, no pair twice.
 
-    Returns ``query_id, candidate_id, score, rank`` with ranks 1.. without
-    gaps; lists are shorter when candidates run out.
+    A part holds about ``query_block`` queries or ``candidate_block`` candidates
+    at most. Returns ``query_id, candidate_id, score, rank`` with ranks 1..
+    without gaps; lists are shorter when candidates run out.
     """
     spark = queries.sparkSession
-    q = queries.withColumn("g", F.col(group_col).cast("bigint") if group_col else F.lit(0).cast("bigint"))
-    c = candidates.withColumn("g", F.col(group_col).cast("bigint") if group_col else F.lit(0).cast("bigint"))
-    q_counts = dict(q.groupBy("g").count().collect())
-    c_counts = dict(c.groupBy("g").count().collect())
-    cores = spark.sparkContext.defaultParallelism
-    # Without groups, at least as many query blocks as keep the cores busy.
-    least = 1 if group_col else cores
-    plan = [(g, max(math.ceil(q_counts[g] / query_block), min(least, math.ceil(q_counts[g] / 128))),
-             math.ceil(c_counts[g] / candidate_block))
-            for g in sorted(q_counts) if g in c_counts]
-    if not plan:
+    n_q, n_c = queries.count(), candidates.count()
+    if not n_q or not n_c:
         return spark.createDataFrame([], OUTPUT_SCHEMA)
-    has_ex = exclude is not None
-    if group_col is None:
-        _, n_qb, n_cb = plan[0]
-        q = q.withColumn("qb", _hash_block("id", n_qb))
-        c = c.withColumn("cb", _hash_block("id", n_cb))
-        qb = _blocks(q, "q", cosine).withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1))))
-        cb = _blocks(c, "c", cosine).withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1))))
-        if has_ex:
-            ex = exclude.select(F.lit(0).cast("bigint").alias("g"),
-                                _hash_block("query_id", n_qb).alias("qb"),
-                                _hash_block("candidate_id", n_cb).alias("cb"), "query_id", "candidate_id")
-    else:
-        # Per-group block counts: one small row per group, built from the
-        # collected counts, so broadcasting it is bounded by the group count.
-        sizes = F.broadcast(spark.createDataFrame(plan, "g bigint, n_qb int, n_cb int"))
-        q = q.join(sizes, "g").withColumn("qb", _hash_block("id", F.col("n_qb")))
-        c = c.join(sizes, "g").withColumn("cb", _hash_block("id", F.col("n_cb")))
-        qb = (_blocks(q, "q", cosine).join(sizes, "g")
-              .withColumn("cb", F.explode(F.sequence(F.lit(0), F.col("n_cb") - 1))).drop("n_qb", "n_cb"))
-        cb = (_blocks(c, "c", cosine).join(sizes, "g")
-              .withColumn("qb", F.explode(F.sequence(F.lit(0), F.col("n_qb") - 1))).drop("n_qb", "n_cb"))
-        if has_ex:
-            qa = q.select(F.col("id").alias("query_id"), "g", "qb")
-            ca = c.select(F.col("id").alias("candidate_id"), "g", "cb")
-            ex = exclude.select("query_id", "candidate_id").join(ca, "candidate_id").join(qa, ["query_id", "g"])
-    # Both sides are dealt out by the pair of blocks, so each pair is one task's
-    # and no block number is a hot key. A count of partitions that is stated
-    # isn't merged at run time, which would leave the kernel to a few tasks.
-    n_pairs = sum(nq * nc for _, nq, nc in plan)
-    place, parts = ["g", "qb", "cb"], min(n_pairs, cores * 4)
-    pairs = qb.repartition(parts, *place).join(cb.repartition(parts, *place), place)
-    if has_ex:
-        ex = (ex.repartition(parts, *place).groupBy("g", "qb", "cb")
-              .agg(F.collect_list(F.struct("query_id", "candidate_id")).alias("ex"))
-              .select("g", "qb", "cb", F.transform("ex", lambda p: p["query_id"]).alias("ex_q"),
-                      F.transform("ex", lambda p: p["candidate_id"]).alias("ex_c")))
-        pairs = pairs.join(ex, ["g", "qb", "cb"], "left")
-
-    cols = ["q_ids", "q_vecs", "c_ids", "c_vecs"]
-    if cosine:
-        cols += ["q_norms", "c_norms"]
-    if has_ex:
-        cols += ["ex_q", "ex_c"]
-    local = pairs.select(*cols).mapInPandas(_kernel(k, cosine, exclude_same_id, has_ex), OUTPUT_SCHEMA)
+    c_parts = math.ceil(n_c / candidate_block)
+    # At least as many parts as keep the cores busy.
+    busy = math.ceil(4 * spark.sparkContext.defaultParallelism / c_parts)
+    q_parts = max(math.ceil(n_q / query_block), min(busy, math.ceil(n_q / 128)))
+
+    def vectors(df: DataFrame, parts: int) -> DataFrame:
+        group = F.col(group_col) if group_col else F.lit(0)
+        return _packed(df.select(_part("id", parts).alias("place"), F.col("id").cast("bigint").alias("id"),
+                                 group.cast("bigint").alias("g"), F.col("features").cast("array<double>").alias("features")))
+
+    every_q, every_c = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (q_parts, c_parts))
+    sides = [vectors(queries, q_parts).select(F.col("place").alias("q"), every_c.alias("c"), F.lit(0).alias("side"), "data"),
+             vectors(candidates, c_parts).select(every_q.alias("q"), F.col("place").alias("c"), F.lit(1).alias("side"), "data")]
+    place = F.col("q") * c_parts + F.col("c")
+    if exclude is not None:
+        pairs = exclude.select((_part("query_id", q_parts) * c_parts + _part("candidate_id", c_parts)).alias("place"),
+                               F.col("query_id").cast("bigint"), F.col("candidate_id").cast("bigint")).dropna()
+        sides.append(_packed(pairs).select(F.floor(F.col("place") / c_parts).cast("int").alias("q"),
+                                           (F.col("place") % c_parts).alias("c"), F.lit(2).alias("side"), "data"))
+    dealt = sides[0]
+    for side in sides[1:]:
+        dealt = dealt.unionAll(side)
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[int, tuple[list, list, list]] = {}
+        for batch in batches:
+            for at, side, data in batch[["place", "side", "data"]].itertuples(index=False):
+                held.setdefault(at, ([], [], []))[side].append(pickle.loads(data))
+        for own, others, pairs in held.values():
+            if own and others:
+                yield from _score_parts(own, others, pairs, k, cosine, exclude_same_id, route or _own_group)
+
+    # Each pair of parts is one task's.
+    local = (dealt.select(place.alias("place"), "side", "data").repartitionById(q_parts * c_parts, "place")
+             .mapInPandas(score, OUTPUT_SCHEMA))
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("candidate_id").asc())
     return (local.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("query_id", "candidate_id", "score", "rank"))
