@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from reccraft.operators.approx import ivf_top_k
 from reccraft.operators.topk import block_top_k
 
 
@@ -23,3 +24,19 @@ def test_top_k_of_many_queries_copies_no_vectors_for_each_block(spark):
     best = np.argsort(-scores, axis=1, kind="stable")[:, :5]
     got = {(r.query_id, r.rank): (r.candidate_id, r.score) for r in found.collect()}
     assert got == {(u, n + 1): (int(i), scores[u, i]) for u, row in enumerate(best) for n, i in enumerate(row)}
+
+
+def test_approximate_search_sends_no_query_to_each_of_its_lists(spark, monkeypatch):
+    from reccraft.operators import approx
+
+    sizes = []
+    monkeypatch.setattr(approx, "block_top_k", lambda q, c, k, **how: sizes.append(q.count()) or block_top_k(q, c, k, **how))
+    x = np.random.default_rng(6).normal(size=(900, 5))
+    x[7] = 0
+    v = _vectors(spark, x)
+    found = ivf_top_k(v, v, 4, exclude_same_id=True, probe_fraction=1.0).collect()
+    assert sizes == [900]
+    scores = np.floor(x @ x.T * 1e6 + 0.5) / 1e6
+    np.fill_diagonal(scores, -np.inf)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :4]
+    assert {(r.query_id, r.rank): r.candidate_id for r in found} == {(u, n + 1): int(i) for u, row in enumerate(best) for n, i in enumerate(row)}
