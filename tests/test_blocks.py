@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
+from reccraft.operators import rating_blocks
 from reccraft.operators.approx import ivf_top_k
 from reccraft.operators.topk import block_top_k
 
@@ -40,3 +42,16 @@ def test_approximate_search_sends_no_query_to_each_of_its_lists(spark, monkeypat
     np.fill_diagonal(scores, -np.inf)
     best = np.argsort(-scores, axis=1, kind="stable")[:, :4]
     assert {(r.query_id, r.rank): r.candidate_id for r in found} == {(u, n + 1): int(i) for u, row in enumerate(best) for n, i in enumerate(row)}
+
+
+@pytest.mark.parametrize("share, products", [(0.02, 0), (0.9, 1)])
+def test_few_ratings_are_not_multiplied_as_a_full_matrix(monkeypatch, share, products):
+    rng, calls = np.random.default_rng(7), []
+    monkeypatch.setattr(rating_blocks, "dense", lambda *a, f=rating_blocks.dense: calls.append(1) or f(*a))
+    full = [np.where(rng.random((200, n)) < share, rng.integers(1, 6, (200, n)), 0).astype(float) for n in (60, 50)]
+    left, right = ([*map(np.asarray, np.nonzero(m)), m[np.nonzero(m)]] for m in full)
+    product = rating_blocks.BlockProduct(None, None, np.zeros((60, 50)), np.zeros((60, 50), np.float32))
+    rating_blocks.add_products(product, left, right)
+    assert (product.dots == full[0].T @ full[1]).all()
+    assert (product.common == (full[0] > 0).astype(float).T @ (full[1] > 0)).all()
+    assert len(calls) == 2 * products
