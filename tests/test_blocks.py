@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from reccraft.operators import rating_blocks
+from reccraft.operators import rating_blocks, topk
 from reccraft.operators.approx import ivf_top_k
 from reccraft.operators.topk import block_top_k
 
@@ -28,6 +28,20 @@ def test_top_k_of_many_queries_copies_no_vectors_for_each_block(spark):
     assert got == {(u, n + 1): (int(i), scores[u, i]) for u, row in enumerate(best) for n, i in enumerate(row)}
 
 
+def test_single_precision_only_sorts_out_what_cannot_be_listed(spark):
+    rng = np.random.default_rng(8)
+    q, c = rng.normal(size=(40, 6)), rng.normal(size=(3000, 6))
+    c[1:] = c[0] + 1e-5 * c[1:]  # scores that single precision can hardly tell apart
+    near_q, near_c, error = topk._rough(q, c)
+    assert near_q.dtype == near_c.dtype == np.float32
+    assert (np.abs(near_q @ near_c.T - q @ c.T) <= error[:, None]).all()
+    assert topk._rough(q * 1e30, c)[0].dtype == np.float64
+    scores = np.floor(q @ c.T * 1e6 + 0.5) / 1e6
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :5]
+    found = block_top_k(_vectors(spark, q), _vectors(spark, c), 5).collect()
+    assert {(r.query_id, r.rank): r.candidate_id for r in found} == {(u, n + 1): int(i) for u, row in enumerate(best) for n, i in enumerate(row)}
+
+
 def test_approximate_search_sends_no_query_to_each_of_its_lists(spark, monkeypatch):
     from reccraft.operators import approx
 
