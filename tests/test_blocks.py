@@ -7,6 +7,7 @@ import pytest
 
 from reccraft.operators import rating_blocks, topk
 from reccraft.operators.approx import ivf_top_k
+from reccraft.operators.similarity import similar_by_ratings
 from reccraft.operators.topk import block_top_k
 
 
@@ -69,3 +70,19 @@ def test_few_ratings_are_not_multiplied_as_a_full_matrix(monkeypatch, share, pro
     assert (product.dots == full[0].T @ full[1]).all()
     assert (product.common == (full[0] > 0).astype(float).T @ (full[1] > 0)).all()
     assert len(calls) == 2 * products
+
+
+def test_rating_neighbours_copy_no_ratings_for_each_thousand_items(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(rating_blocks.RatingBlocks, "strips", lambda self, *a, f=rating_blocks.RatingBlocks.strips, **b: dealt.append(self.count) or f(self, *a, **b))
+    rows = [(u, u * 3 + i, float(1 + (u + i) % 5)) for u in range(5000) for i in range(4)]
+    found = similar_by_ratings(spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double"), 3).collect()
+    assert dealt == [6]  # 15,001 items: only as many blocks as keep 8 cores busy
+    columns = {}
+    for user, item, rating in rows:
+        columns.setdefault(item, {})[user] = rating
+    norm = {i: sum(r * r for r in c.values()) ** 0.5 for i, c in columns.items()}
+    for item in (0, 3, 7000, 7002, 15000):
+        near = {j: np.floor(sum(r * columns[j].get(u, 0) for u, r in columns[item].items()) / (norm[item] * norm[j]) * 1e6 + 0.5) / 1e6
+                for u in columns[item] for j in range(3 * u, 3 * u + 4) if j != item}
+        assert [(r.neighbor_id, r.similarity) for r in sorted(found, key=lambda r: r.rank) if r.id == item] == sorted(near.items(), key=lambda x: (-x[1], x[0]))[:3]
