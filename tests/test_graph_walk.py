@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -47,6 +49,20 @@ def test_walks_on_small_graphs(spark, blocks):
     assert walk_lists(ratings.limit(0), users).isEmpty()
 
 
+def test_walks_store_no_matrix_between_items(spark):
+    """One of 1,500 by 1,500 chances alone would take 18 MB."""
+    ratings = spark.createDataFrame([(u, (u * 5 + i * i) % 1500, 3.0) for u in range(300) for i in range(6)],
+                                    "user_id long, item_id long, rating double").dropDuplicates(["user_id", "item_id"])
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def stored():
+        return {p: p.stat().st_size for p in folder.rglob("*") if p.is_file()}
+
+    before = stored()
+    check(walk_lists(ratings, spark.createDataFrame([(3,), (4,)], "user_id long")).toPandas(), ratings.toPandas(), [3, 4])
+    assert sum(size for p, size in stored().items() if p not in before) < 4_000_000
+
+
 def test_walks_over_a_table(spark):
     d = data_dir("sf0.01")
     r = duckdb_frame(d, f"WITH {reference_sql.R} SELECT * FROM r")
