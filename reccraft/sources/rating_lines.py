@@ -22,6 +22,7 @@ from reccraft.functions import valid_id, valid_rating
 # ASCII white space and control characters (0x00-0x20 and 0x7f), trimmed
 # from lines and fields.
 _EDGE_CHARS = "".join(chr(i) for i in range(0x21)) + "\x7f"
+_NOT_BLANK = r"[^\x00-\x20\x7f]"
 # ``\z`` is the very end; ``$`` would also match before a final line separator.
 _INTEGER = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -60,19 +61,16 @@ def parse_lines(lines: DataFrame, line_col: str = "line", sep: str = "::") -> Da
     """
     line = F.col(line_col)
     fields = F.split(line, _literal_pattern(sep), -1)
-    parts = lines.select(
-        "*",
-        (trim_edges(line) == "").alias("is_blank"),
-        F.size(fields).alias("n_fields"),
-        fields.alias("_fields"),
-    )
+    parts = lines.select("*", (~line.rlike(_NOT_BLANK)).alias("is_blank"), F.size(fields).alias("n_fields"), fields.alias("_fields"))
     three = F.col("n_fields") == 3
-    parsed = parts.select(
-        *[c for c in lines.columns], "is_blank", "n_fields",
-        F.when(three, _parse_id(trim_edges(F.col("_fields")[0]))).alias("user_id"),
-        F.when(three, _parse_id(trim_edges(F.col("_fields")[1]))).alias("item_id"),
-        F.when(three, _parse_rating(trim_edges(F.col("_fields")[2]))).alias("rating"),
-    )
+    trimmed = parts.select("*", *(F.when(three, trim_edges(F.get("_fields", F.lit(i)))).alias(f"_{i}") for i in range(3)))
+    # As the output of a generator the values are worked out once for each line;
+    # a filter on plain columns would be moved below and parse the line anew for
+    # every mention of a value.
+    values = F.struct(_parse_id(F.col("_0")).alias("user_id"), _parse_id(F.col("_1")).alias("item_id"),
+                      _parse_rating(F.col("_2")).alias("rating"), "is_blank", "n_fields")
+    parsed = trimmed.select(*lines.columns, F.inline(F.array(values))).select(
+        *lines.columns, "is_blank", "n_fields", "user_id", "item_id", "rating")
     ok = (~F.col("is_blank") & three & F.col("user_id").isNotNull()
           & F.col("item_id").isNotNull() & F.col("rating").isNotNull())
     return parsed.withColumn("parsed", ok)

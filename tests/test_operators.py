@@ -173,6 +173,17 @@ def test_dump_line_quarantine_reasons(spark):
     assert {(r.user_id, r.item_id) for r in ratings_df.collect()} == {(1, 2), (0, 0), (7, 7)}
 
 
+def times_parsed(df):
+    """How often the plan turns a field of a line into a number; once for each of the three is enough."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("try_cast(") / 3
+
+
+def test_loaded_lines_are_parsed_once(spark):
+    df = spark.createDataFrame([("f", 1, "1::2::3")], "file_name string, line_no bigint, line string").repartition(1)
+    for side in lines.ratings_from_lines(df):
+        assert times_parsed(side) == 1
+
+
 def test_sample_file_shipped_with_spark(spark):
     path = glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "data", "mllib", "sample_movielens_data.txt"))
     if not path:
