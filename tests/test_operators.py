@@ -184,6 +184,14 @@ def test_loaded_lines_are_parsed_once(spark):
         assert times_parsed(side) == 1
 
 
+def test_merged_lines_are_parsed_once(spark):
+    df = spark.createDataFrame([("f", 1, "1::2::3")], "file_name string, line_no bigint, line string").repartition(1)
+    none = spark.createDataFrame([], "user_id bigint, item_id bigint, rating double, rated_at timestamp, event_id bigint")
+    merged = rops.upsert_latest(None, lines.ratings_from_lines(df)[0], none)
+    assert times_parsed(merged) == 1
+    assert [r[:4] for r in merged.collect()] == [(1, 2, 3.0, "file")]
+
+
 def test_sample_file_shipped_with_spark(spark):
     path = glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "data", "mllib", "sample_movielens_data.txt"))
     if not path:
