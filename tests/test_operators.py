@@ -192,6 +192,13 @@ def test_merged_lines_are_parsed_once(spark):
     assert [r[:4] for r in merged.collect()] == [(1, 2, 3.0, "file")]
 
 
+def test_ratings_written_as_text_are_parsed_once(spark, scratch_dir):
+    lines.write_ratings_text(ratings(spark), f"{scratch_dir}/text")
+    back, _ = lines.ratings_from_lines(lines.read_text_lines(spark, f"{scratch_dir}/text"))
+    assert times_parsed(back) == 1
+    assert sorted(map(tuple, back.collect())) == SMALL
+
+
 def test_sample_file_shipped_with_spark(spark):
     path = glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "data", "mllib", "sample_movielens_data.txt"))
     if not path:
